@@ -36,3 +36,31 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def duckdb_luhn(expr: str) -> str:
+    """DuckDB text of "non-empty, ASCII digits only and Luhn-valid" for ``expr`` (reference SQL)."""
+    digit = f"TRY_CAST(substr(reverse({expr}), i + 1, 1) AS INTEGER)"
+    total = (
+        f"list_sum(list_transform(range(length({expr})), lambda i: CASE WHEN i % 2 = 1 "
+        f"THEN [0, 2, 4, 6, 8, 1, 3, 5, 7, 9][{digit} + 1] ELSE {digit} END))"
+    )
+    return f"coalesce(CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN {total} % 10 = 0 ELSE false END, false)"
+
+
+def duckdb_card_key(expr: str) -> str:
+    """DuckDB text of the 16-digit card key of ``expr`` (reference SQL)."""
+    return f"lpad(right(regexp_replace({expr}, '[^0-9]', '', 'g'), 16), 16, '0')"
+
+
+# DuckDB text of "a supplied key normalizes to 14-16 digits" and of its normalized form.
+DUCKDB_FEED_KEY_OK = "regexp_full_match(regexp_replace(ctrt_nmb, '[-\\s]', '', 'g'), '[0-9]{14,16}')"
+DUCKDB_FEED_KEY = "lpad(regexp_replace(ctrt_nmb, '[-\\s]', '', 'g'), 16, '0')"
+DUCKDB_FEED_VALID = (
+    f"ctrt_nmb IS NOT NULL AND {DUCKDB_FEED_KEY_OK} AND contract_uid IS NOT NULL AND trim(contract_uid) <> ''"
+)
+# The latest event per delivery: greatest seq, then later logged_at.
+DUCKDB_LATEST_EVENTS = (
+    "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY delivery ORDER BY seq DESC, logged_at DESC, "
+    "status DESC) AS rn FROM (SELECT DISTINCT * FROM ingest_ledger)) WHERE rn = 1"
+)

@@ -14,7 +14,7 @@ from cardveil.functions.cards import (
     segment_text,
 )
 from cardveil.functions.sql import register_sql_functions
-from cardveil.jobs.common import NOTE_TEXT_COLUMNS, table
+from cardveil.jobs.common import NOTE_TEXT_COLUMNS, duckdb_card_key, duckdb_luhn, table
 from cardveil.operators.leaks import candidates_in, scan_text, unpivot_cells, valid_candidates
 from cardveil.operators.tokenize import apply_text_tokens, lookup_stored, text_column_keys
 
@@ -126,3 +126,20 @@ def scan_conversations_for_cards_job(spark: SparkSession, folder: str) -> DataFr
         F.sum("n").cast("bigint").alias("findings"), F.count_if(F.col("n") > 0).alias("turns")
     )
     return agg.where(F.col("findings") > 0)
+
+
+# Reference SQL (DuckDB, tables as views by name) for the per-value card checks.
+CARD_VALUE_LUHN_SQL = f"""
+SELECT DISTINCT cno AS value, {duckdb_luhn('cno')} AS valid FROM card_auths WHERE cno IS NOT NULL
+"""
+
+CARD_VALUE_KEY_SQL = f"""
+SELECT DISTINCT v AS value, {duckdb_card_key('v')} AS card_key
+FROM (SELECT cno AS v FROM card_auths UNION ALL SELECT custno FROM card_auths) WHERE v IS NOT NULL
+"""
+
+VALID_CARDS_PER_DELIVERY_SQL = f"""
+SELECT delivery, count(*) FILTER (WHERE {duckdb_luhn('cno')}) AS valid_cards,
+       count(*) FILTER (WHERE NOT {duckdb_luhn('cno')}) AS other_cards
+FROM card_auths GROUP BY delivery
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions import names as N
-from cardveil.jobs.common import now, table, union_all
+from cardveil.jobs.common import DUCKDB_LATEST_EVENTS, now, table, union_all
 from cardveil.operators import ledger as L
 from cardveil.operators import routing as R
 from cardveil.operators.policy import project_by_policy
@@ -110,3 +110,101 @@ def with_row_id_job(spark: SparkSession, folder: str) -> DataFrame:
     auths = table(spark, folder, "card_auths")
     with_id = auths.select(F.monotonically_increasing_id().alias("row_id"), *auths.columns)
     return with_id.checkpoint()
+
+
+# Reference SQL (DuckDB, tables as views by name) for the landing and ledger reports.
+ARRIVAL_KINDS_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS name,
+  CASE WHEN ends_with(regexp_extract(path, '[^/]*$'), '.filepart')
+         OR ends_with(regexp_extract(path, '[^/]*$'), '.tmp') THEN 'partial'
+       WHEN regexp_extract(path, '[^/]*$') = 'contract_uid_mapping_table.csv' THEN 'mapping'
+       WHEN ends_with(regexp_extract(path, '[^/]*$'), '.csv') THEN 'data'
+       ELSE 'other' END AS kind
+FROM landing_files
+"""
+
+DELIVERY_NAME_PARTS_SQL = """
+WITH f AS (SELECT path, regexp_extract(path, '[^/]*$') AS name FROM landing_files),
+d AS (SELECT path, substr(name, 1, length(name) - 4) AS base FROM f
+      WHERE ends_with(name, '.csv') AND name <> 'contract_uid_mapping_table.csv'),
+q AS (SELECT path, base,
+        CAST(try_strptime(regexp_extract(base, '^(.+?)(?:_([0-9]+))?_([0-9]{8})$', 3), '%Y%m%d') AS DATE) AS file_date
+      FROM d)
+SELECT path,
+  CASE WHEN file_date IS NOT NULL THEN regexp_extract(base, '^(.+?)(?:_([0-9]+))?_([0-9]{8})$', 1) END AS table_name,
+  CASE WHEN file_date IS NOT NULL
+       THEN TRY_CAST(NULLIF(regexp_extract(base, '^(.+?)(?:_([0-9]+))?_([0-9]{8})$', 2), '') AS BIGINT) END AS seq,
+  file_date, strftime(file_date, '%Y') AS year, strftime(file_date, '%m') AS month
+FROM q
+"""
+
+OLDEST_CSV_FILES_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY mtime, path) AS INTEGER) AS rank_no, path, mtime
+  FROM landing_files WHERE ends_with(regexp_extract(path, '[^/]*$'), '.csv'))
+WHERE rank_no <= 10
+"""
+
+EMPTY_DELIVERIES_SQL = """
+SELECT path, length FROM landing_files
+WHERE ends_with(regexp_extract(path, '[^/]*$'), '.csv')
+  AND regexp_extract(path, '[^/]*$') <> 'contract_uid_mapping_table.csv'
+  AND regexp_extract(path, '[^/]*$') NOT IN (SELECT delivery FROM card_auths UNION SELECT delivery FROM contract_notes)
+"""
+
+CURRENT_DELIVERY_STATE_SQL = f"""
+WITH l AS ({DUCKDB_LATEST_EVENTS}),
+t AS (SELECT delivery, table_name FROM (
+        SELECT delivery, table_name,
+               row_number() OVER (PARTITION BY delivery ORDER BY seq DESC, logged_at DESC) AS r
+        FROM ingest_ledger WHERE table_name IS NOT NULL) WHERE r = 1),
+e AS (SELECT delivery, count(*) AS events FROM (SELECT DISTINCT * FROM ingest_ledger) GROUP BY delivery)
+SELECT l.delivery, t.table_name, l.status, l.row_count, l.reason, l.logged_at, e.events
+FROM l JOIN e USING (delivery) LEFT JOIN t USING (delivery)
+"""
+
+INGEST_HEALTH_SQL = f"""
+WITH l AS ({DUCKDB_LATEST_EVENTS})
+SELECT count(*) FILTER (WHERE status = 'processed') AS processed,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status IN ('pending', 'processing')) AS backlog,
+       coalesce(sum(row_count) FILTER (WHERE status = 'processed'), 0) AS rows_processed
+FROM l
+"""
+
+BACKLOG_ISSUES_SQL = f"""
+WITH l AS ({DUCKDB_LATEST_EVENTS})
+SELECT 'failed_present' AS issue, delivery AS item FROM l
+  WHERE status = 'failed' AND '/srv/landing/' || delivery IN (SELECT path FROM landing_files)
+UNION
+SELECT 'vanished', delivery FROM l
+  WHERE status <> 'processed' AND '/srv/landing/' || delivery NOT IN (SELECT path FROM landing_files)
+UNION
+SELECT 'stale_partial', path FROM landing_files
+  WHERE (ends_with(path, '.filepart') OR ends_with(path, '.tmp'))
+    AND mtime < TIMESTAMPTZ '2025-01-05 00:00:00+00' - INTERVAL 3600 SECOND
+"""
+
+COPY_COMPARISON_SQL = """
+WITH k AS (SELECT DISTINCT store, rel_path, md5(content) AS m FROM lake_objects
+           WHERE NOT ends_with(regexp_extract(rel_path, '[^/]*$'), '.crc')
+             AND regexp_extract(rel_path, '[^/]*$') <> '_SUCCESS'),
+s AS (SELECT rel_path, min(m) AS source_md5 FROM k WHERE store = 'local' GROUP BY 1),
+t AS (SELECT rel_path, min(m) AS target_md5 FROM k WHERE store = 'lake' GROUP BY 1)
+SELECT coalesce(s.rel_path, t.rel_path) AS rel_path,
+  CASE WHEN source_md5 IS NULL THEN 'extra' WHEN target_md5 IS NULL THEN 'missing'
+       WHEN source_md5 = target_md5 THEN 'match' ELSE 'different' END AS state,
+  source_md5, target_md5
+FROM s FULL JOIN t ON s.rel_path = t.rel_path
+"""
+
+VOLUME_BY_TABLE_MONTH_SQL = """
+WITH r AS (SELECT delivery FROM card_auths UNION ALL SELECT delivery FROM contract_notes),
+p AS (SELECT delivery,
+        regexp_extract(delivery, '^(.+?)(?:_([0-9]+))?_([0-9]{8})\\.csv$', 1) AS tn,
+        try_strptime(regexp_extract(delivery, '^(.+?)(?:_([0-9]+))?_([0-9]{8})\\.csv$', 3), '%Y%m%d') AS d
+      FROM r)
+SELECT CASE WHEN d IS NOT NULL THEN tn END AS table_name, strftime(d, '%Y') AS year, strftime(d, '%m') AS month,
+       count(DISTINCT delivery) AS deliveries, count(*) AS row_count
+FROM p GROUP BY ALL
+"""

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.session import shared_dir
+from cardveil.session import ship_package, shared_dir
 
 # Session setting holding the token secret as hex (16, 24 or 32 bytes).
 SECRET_CONF = "spark.cardveil.tokenSecret"
@@ -164,6 +164,7 @@ def mint_tokens_batched(
     in place. The encoder must be picklable.
     """
     schema = f"{key_col} string, {token_col} string"
+    ship_package(keys.sparkSession)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: list[str] = []

@@ -8,8 +8,10 @@ setting is absent and Spark runs in local mode (tests, a laptop).
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder for one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/cardveil-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "spark.cardveil.shippedTo"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Needed only by operators that run Python on the executors (the batched
+    token provider). The package is zipped once per session into the shared
+    folder and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{new_run_dir(spark, 'package')}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set(_SHIPPED_CONF, local)
