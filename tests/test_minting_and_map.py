@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardveil.operators.minting import ff1_encrypt, mint_tokens, mint_tokens_batched
+from cardveil.operators.minting import ff1_encrypt, ff1_encrypt_columns, mint_tokens, mint_tokens_batched
 from cardveil.operators.token_map import dedup_token_map, merge_token_map, quarantine_feed_rows
 from cardveil.sources.token_store import TokenStore
 
@@ -15,6 +15,15 @@ def test_ff1_nist_samples(spark):
     assert df.select(ff1_encrypt(spark, "x", NIST_KEY, n=10).alias("t")).first()["t"] == "2433477484"
     tweak = bytes.fromhex("39383736353433323130")
     assert df.select(ff1_encrypt(spark, "x", NIST_KEY, n=10, tweak=tweak).alias("t")).first()["t"] == "6124200773"
+    assert ff1_encrypt_columns(df, "x", "t", NIST_KEY, n=10).first()["t"] == "2433477484"
+    assert ff1_encrypt_columns(df, "x", "t", NIST_KEY, n=10, tweak=tweak).first()["t"] == "6124200773"
+
+
+def test_unrolled_and_aggregate_forms_agree(spark):
+    keys = spark.range(300).select(F.lpad((F.col("id") * 7919).cast("string"), 16, "0").alias("k"))
+    a = ff1_encrypt_columns(keys, "k", "t", NIST_KEY)
+    b = keys.select("k", ff1_encrypt(spark, "k", NIST_KEY).alias("t"))
+    assert a.exceptAll(b).count() == 0
 
 
 def test_mint_is_a_keyed_bijection(spark):
