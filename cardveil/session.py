@@ -80,20 +80,24 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, as ``--py-files`` would.
 
     Needed only by operators that run Python on the executors (the batched
-    token provider). The package is zipped once per session into the shared
-    folder and added with ``addPyFile``.
+    token provider). The package is zipped once per session, copied into the
+    shared folder and added with ``addPyFile``.
     """
     if spark.conf.get(_SHIPPED_CONF, None):
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{new_run_dir(spark, 'package')}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
+    build = tempfile.mkdtemp(prefix="cardveil-package-")
+    local = os.path.join(build, "cardveil.zip")
     with zipfile.ZipFile(local, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(local)
-    spark.conf.set(_SHIPPED_CONF, local)
+    target = f"{new_run_dir(spark, 'package')}/cardveil.zip"
+    jvm = spark.sparkContext._jvm
+    dest = jvm.org.apache.hadoop.fs.Path(target)
+    fs = dest.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(local), dest)
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, target)
