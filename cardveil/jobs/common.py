@@ -64,3 +64,24 @@ DUCKDB_LATEST_EVENTS = (
     "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY delivery ORDER BY seq DESC, logged_at DESC, "
     "status DESC) AS rn FROM (SELECT DISTINCT * FROM ingest_ledger)) WHERE rn = 1"
 )
+
+
+# DuckDB has no lookaround: every digit run is wrapped in chr(1)...chr(2) and the candidate
+# grammar is matched against the markers instead (reference SQL).
+DUCKDB_MARKED_CANDIDATE = (
+    "\\x010{0,2}(?:[0-9]{14,16}|(?:[0-9]{4}\\x02[-\\t\\n\\x0B\\f\\r ]\\x01){3}[0-9]{2,4})\\x02"
+)
+
+
+def duckdb_candidates(source: str, id_cols: str, text_expr: str) -> str:
+    """DuckDB query: ``id_cols, ordinal, candidate, digits`` for every candidate of ``text_expr``."""
+    marked = f"regexp_replace({text_expr}, '([0-9]+)', chr(1) || '\\1' || chr(2), 'g')"
+    return f"""
+SELECT {id_cols}, CAST(ordinal AS INTEGER) AS ordinal, candidate,
+       regexp_replace(candidate, '[-\\t\\n\\x0B\\f\\r ]', '', 'g') AS digits
+FROM (
+  SELECT {id_cols}, replace(replace(unnest(c), chr(1), ''), chr(2), '') AS candidate,
+         generate_subscripts(c, 1) AS ordinal
+  FROM (SELECT {id_cols}, regexp_extract_all({marked}, '{DUCKDB_MARKED_CANDIDATE}') AS c
+        FROM {source} WHERE {text_expr} IS NOT NULL))
+"""

@@ -14,7 +14,7 @@ from cardveil.functions.cards import (
     segment_text,
 )
 from cardveil.functions.sql import register_sql_functions
-from cardveil.jobs.common import NOTE_TEXT_COLUMNS, duckdb_card_key, duckdb_luhn, table
+from cardveil.jobs.common import NOTE_TEXT_COLUMNS, duckdb_candidates, duckdb_card_key, duckdb_luhn, table
 from cardveil.operators.leaks import candidates_in, scan_text, unpivot_cells, valid_candidates
 from cardveil.operators.tokenize import apply_text_tokens, lookup_stored, text_column_keys
 
@@ -143,3 +143,34 @@ SELECT delivery, count(*) FILTER (WHERE {duckdb_luhn('cno')}) AS valid_cards,
        count(*) FILTER (WHERE NOT {duckdb_luhn('cno')}) AS other_cards
 FROM card_auths GROUP BY delivery
 """
+
+_NOTE_CELLS = (
+    "(SELECT delivery, kyf, 'key_clm' AS column_name, key_clm AS value FROM contract_notes "
+    "UNION ALL SELECT delivery, kyf, 'nni_clm_1', nni_clm_1 FROM contract_notes "
+    "UNION ALL SELECT delivery, kyf, 'nni_clm_2', nni_clm_2 FROM contract_notes "
+    "UNION ALL SELECT delivery, kyf, 'nni_clm_3', nni_clm_3 FROM contract_notes)"
+)
+
+NOTE_CANDIDATES_SQL = f"""
+SELECT delivery, kyf, column_name, ordinal, candidate, digits
+FROM ({duckdb_candidates(_NOTE_CELLS, 'delivery, kyf, column_name', 'value')})
+"""
+
+NOTE_VALID_CANDIDATES_SQL = f"""
+SELECT delivery, kyf, column_name, candidate, {duckdb_card_key('digits')} AS card_key
+FROM ({duckdb_candidates(_NOTE_CELLS, 'delivery, kyf, column_name', 'value')})
+WHERE length(digits) BETWEEN 14 AND 18 AND {duckdb_luhn(duckdb_card_key('digits'))}
+"""
+
+DOCUMENT_CARD_FINDINGS_SQL = f"""
+SELECT doc_id, ordinal, repeat('*', length(digits) - 4) || right(digits, 4) AS masked,
+       CAST(length(digits) AS INTEGER) AS length
+FROM ({duckdb_candidates('documents', 'doc_id', 'text')})
+WHERE {duckdb_luhn(duckdb_card_key('digits'))}
+"""
+
+PAGE_CARD_FINDINGS_SQL = f"""
+SELECT page_id, ordinal, repeat('*', length(digits) - 4) || right(digits, 4) AS masked
+FROM ({duckdb_candidates('pages', 'page_id', 'html')})
+WHERE {duckdb_luhn(duckdb_card_key('digits'))}
+"""
