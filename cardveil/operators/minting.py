@@ -36,6 +36,9 @@ DEVELOPMENT_SECRET_HEX = "000102030405060708090a0b0c0d0e0f"
 
 RADIX = 10
 ROUNDS = 10
+# Key count from which the unrolled cipher pays for its longer code generation
+# (measured: 13k keys 1.4 s aggregate vs 2.2 s unrolled; 200k keys 8.3 s vs 5.5 s).
+UNROLL_MIN_KEYS = 100_000
 
 
 def session_secret(spark: SparkSession) -> bytes:
@@ -142,6 +145,13 @@ def ff1_encrypt_columns(
     return d.select(*keep, F.concat(a_col, b_col).alias(out_col))
 
 
+def _encrypt_keys(keys: DataFrame, key_col: str, token_col: str, secret: bytes, tweak: bytes) -> DataFrame:
+    """FF1 over a key table, unrolled for large key sets, as one ``aggregate`` expression otherwise."""
+    if keys.count() >= UNROLL_MIN_KEYS:
+        return ff1_encrypt_columns(keys, key_col, token_col, secret, tweak=tweak)
+    return keys.select(F.col(key_col), ff1_encrypt(keys.sparkSession, key_col, secret, tweak=tweak).alias(token_col))
+
+
 def mint_tokens(
     keys: DataFrame,
     secret: bytes,
@@ -160,7 +170,7 @@ def mint_tokens(
     """
     spark = keys.sparkSession
     shared_dir(spark)
-    minted = ff1_encrypt_columns(keys.select(key_col), key_col, token_col, secret)
+    minted = _encrypt_keys(keys.select(key_col), key_col, token_col, secret, b"")
     if reserved is None:
         return minted.checkpoint()
     taken = reserved.select(F.col(reserved.columns[0]).alias(token_col)).where(F.col(token_col).isNotNull())
@@ -171,9 +181,7 @@ def mint_tokens(
         if attempt > max_tweaks:
             raise RuntimeError("could not mint collision-free tokens")
         accepted = accepted.join(clash.select(key_col), key_col, "left_anti")
-        retry = ff1_encrypt_columns(
-            clash.select(key_col), key_col, token_col, secret, tweak=bytes([attempt])
-        ).checkpoint()
+        retry = _encrypt_keys(clash.select(key_col), key_col, token_col, secret, bytes([attempt])).checkpoint()
         in_use = taken.unionByName(accepted.select(token_col))
         clash = retry.join(in_use, token_col, "left_semi").checkpoint()
         accepted = accepted.unionByName(retry.join(in_use, token_col, "left_anti")).checkpoint()
