@@ -170,7 +170,8 @@ def mint_tokens(
     """
     spark = keys.sparkSession
     shared_dir(spark)
-    minted = _encrypt_keys(keys.select(key_col), key_col, token_col, secret, b"")
+    keys = keys.select(key_col).checkpoint()
+    minted = _encrypt_keys(keys, key_col, token_col, secret, b"")
     if reserved is None:
         return minted.checkpoint()
     taken = reserved.select(F.col(reserved.columns[0]).alias(token_col)).where(F.col(token_col).isNotNull())
