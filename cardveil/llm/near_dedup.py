@@ -4,12 +4,15 @@ Each document's set of word shingles is reduced to minima under many hash
 functions. Bands of whole minima find candidates; only the low bits of the
 minima are kept, packed into bit planes, and a count of differing bits,
 corrected for chance agreement, estimates the similarity of a candidate pair.
-Pairs that pass are confirmed on the full sets, so no false link remains.
+A second bit count, over the parities of the set's hashed elements, bounds how
+far two sets differ at least, and so rejects pairs for certain. What passes both
+is confirmed on the full sets, so no false link remains.
 
 Copies never meet each other pair by pair. Equal sets are one class from the
-start. In a bucket every class is first compared with one leader; after the
-confirmed links are merged, only members of *different* components are compared
-with each other, which finds the links that no leader shows.
+start. In a bucket every class is first compared with one leader, the member
+that shares the most buckets with others; after the confirmed links are merged,
+only members of *different* components are compared with each other, which finds
+the links that no leader shows.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from cardveil.session import ship_package
 BANDS, ROWS, BITS = 32, 5, 2
 MINIMA = BANDS * ROWS
 PLANES = -(-MINIMA // 64)
+PARITIES = 1024
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 1 << 31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _RANDOM.integers(0, 1 << 32, MINIMA, np.uint32)
@@ -75,6 +79,25 @@ def signature(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bands.view(np.int64), np.concatenate(planes).view(np.int64)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """For each of ``PARITIES`` slots, whether an odd number of elements fall into it, packed into words."""
+    odd = np.bincount((found & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(percent: int) -> Column:
+    """False only for pairs that are surely less similar than ``percent``.
+
+    Elements of both sets cancel out of the parities, so the slots that differ
+    are at most as many as the elements that only one set has.
+    """
+    apart = F.lit(0)
+    for i in range(PARITIES // 64):
+        apart = apart + F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i]))
+    both = F.col("n_a") + F.col("n_b")
+    return 100 * (both - apart) >= percent * (both + apart)
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Similarity of two packed signatures, corrected for bits that agree by chance."""
     differ = F.lit(0)
@@ -102,10 +125,11 @@ def _features(docs: DataFrame, words: int) -> DataFrame:
             for doc_id, text in zip(frame.doc_id, frame.text):
                 found = shingles(text, words)
                 bands, bits = signature(found) if len(found) else (None, None)
-                out.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), bands, bits))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_id", "bands", "bits"])
+                set_id = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+                out.append((doc_id, len(found), set_id, bands, bits, parities(found)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_id", "bands", "bits", "parities"])
 
-    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>"
+    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>, parities array<long>"
     return docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(of, schema)
 
 
@@ -145,18 +169,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = features.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("head"))
     classes = saved(classes, "classes")
     heads = features.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
-    heads = saved(heads.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "bands", "bits"), "heads")
-    bits = lambda name: heads.select(F.col("id").alias(name), F.col("bits").alias(f"bits_{name}"))
-    alike = estimated_similarity(F.col("bits_a"), F.col("bits_b"))
+    heads = heads.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands", "bits", "parities")
+    heads = saved(heads, "heads")
+    marks = lambda side: heads.select(*[F.col(c).alias(f"{c}_{side}") for c in ("n", "bits", "parities")], F.col("id").alias(side))
+    alike = estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= least_estimate(percent)
+    alike = alike & may_be_similar(percent)
 
     members = heads.select("id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = saved(members.join(leaders.drop("n"), "band"), "buckets")
-    star = shared.filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    star = star.join(bits("a"), "a").join(bits("b"), "b").withColumn("alike", alike)
-    star = star.filter(F.col("alike") >= least_estimate(percent))
-    best = star.groupBy("a").agg(F.max(F.struct("alike", -F.col("b"))).alias("best"))
-    links = saved(_confirmed(best.select("a", (-F.col("best.col2")).alias("b")), docs, words, percent), "leader-links")
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = saved(members.join(sizes, "band"), "buckets")
+    known = saved(shared.groupBy("id").agg(F.sum("size").alias("met")), "popularity")
+    leaders = shared.join(known, "id").groupBy("band").agg(F.max(F.struct("met", "id")).alias("leader"))
+    star = shared.join(leaders, "band").filter("id <> leader.id").select(F.col("id").alias("a"), F.col("leader.id").alias("b"), "leader.met").distinct()
+    star = star.join(marks("a"), "a").join(marks("b"), "b").filter(alike)
+    best = star.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
+    links = saved(_confirmed(best, docs, words, percent), "leader-links")
 
     merged = connected_components(links)
     placed = shared.join(merged, "id", "left").select("band", "id", F.coalesce("component", "id").alias("part"))
@@ -164,12 +191,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     parts = placed.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
     mixed = parts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
     mixed = placed.join(mixed.filter("parts > 1"), "band").select("band", "id", "part", "main")
-    mixed = saved(mixed.join(heads.select("id", "bits"), "id"), "mixed-buckets")
-    left = mixed.select("band", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("main"), F.col("bits").alias("bits_a"))
-    right = mixed.filter("part <> main").select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), F.col("bits").alias("bits_b"))
+    mixed = saved(mixed.join(heads.drop("bands"), "id"), "mixed-buckets")
+    side = lambda rows, name: rows.select("band", *[F.col(c).alias(f"{c}_{name}") for c in ("part", "n", "bits", "parities")], F.col("id").alias(name), "main")
     # Everything against what is outside the bucket's largest component, each pair once.
     once = (F.col("part_a") != F.col("part_b")) & ((F.col("part_a") == F.col("main")) | (F.col("a") < F.col("b")))
-    across = left.join(right, "band").filter(once & (alike >= least_estimate(percent)))
+    across = side(mixed, "a").join(side(mixed.filter("part <> main"), "b").drop("main"), "band").filter(once & alike)
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = links.unionByName(_confirmed(across, docs, words, percent))
 
