@@ -50,6 +50,11 @@ def card_key(value: Column | str) -> Column:
     return F.lpad(F.right(ascii_digits(value), F.lit(KEY_LENGTH)), KEY_LENGTH, "0")
 
 
+def trimmed(value: Column | str) -> Column:
+    """``value`` without white space at either end, tabs and line breaks included."""
+    return F.btrim(_col(value), F.lit(" \t\n\v\f\r"))
+
+
 def luhn_valid(value: Column | str) -> Column:
     """True when ``value`` is non-empty, all ASCII digits and passes Luhn mod 10.
 

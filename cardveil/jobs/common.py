@@ -27,8 +27,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def now(spark: SparkSession) -> Column:
+    """The setting's time in UTC, whatever the session's zone."""
     value = spark.conf.get(NOW_CONF, None) or DEFAULT_NOW
-    return F.to_timestamp(F.lit(value))
+    return F.to_timestamp(F.lit(f"{value}Z"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -57,7 +58,7 @@ def duckdb_card_key(expr: str) -> str:
 DUCKDB_FEED_KEY_OK = "regexp_full_match(regexp_replace(ctrt_nmb, '[-\\s]', '', 'g'), '[0-9]{14,16}')"
 DUCKDB_FEED_KEY = "lpad(regexp_replace(ctrt_nmb, '[-\\s]', '', 'g'), 16, '0')"
 DUCKDB_FEED_VALID = (
-    f"ctrt_nmb IS NOT NULL AND {DUCKDB_FEED_KEY_OK} AND contract_uid IS NOT NULL AND trim(contract_uid) <> ''"
+    f"ctrt_nmb IS NOT NULL AND {DUCKDB_FEED_KEY_OK} AND contract_uid IS NOT NULL AND trim(contract_uid, ' \t\n\v\f\r') <> ''"
 )
 # The latest event per delivery: greatest seq, then later logged_at.
 DUCKDB_LATEST_EVENTS = (

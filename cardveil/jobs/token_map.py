@@ -85,7 +85,7 @@ SELECT ctrt_nmb, min(contract_uid) AS contract_uid FROM token_map WHERE ctrt_nmb
 """
 
 NEW_SUPPLIED_PAIRS_SQL = f"""
-SELECT {DUCKDB_FEED_KEY} AS ctrt_nmb, min(trim(contract_uid)) AS contract_uid
+SELECT {DUCKDB_FEED_KEY} AS ctrt_nmb, min(trim(contract_uid, ' \t\n\v\f\r')) AS contract_uid
 FROM mapping_feed
 WHERE {DUCKDB_FEED_VALID}
   AND {DUCKDB_FEED_KEY} NOT IN (SELECT ctrt_nmb FROM token_map WHERE ctrt_nmb IS NOT NULL)
@@ -101,7 +101,7 @@ UNION ALL
 TOKEN_DISAGREEMENTS_SQL = f"""
 WITH s AS (SELECT ctrt_nmb, list_sort(list(DISTINCT contract_uid)) AS st FROM token_map
            WHERE ctrt_nmb IS NOT NULL AND contract_uid IS NOT NULL GROUP BY 1),
-f AS (SELECT {DUCKDB_FEED_KEY} AS ctrt_nmb, list_sort(list(DISTINCT trim(contract_uid))) AS su FROM mapping_feed
+f AS (SELECT {DUCKDB_FEED_KEY} AS ctrt_nmb, list_sort(list(DISTINCT trim(contract_uid, ' \t\n\v\f\r'))) AS su FROM mapping_feed
       WHERE {DUCKDB_FEED_VALID} GROUP BY 1),
 j AS (SELECT coalesce(s.ctrt_nmb, f.ctrt_nmb) AS ctrt_nmb,
              coalesce(st, CAST([] AS VARCHAR[])) AS stored_tokens, coalesce(su, CAST([] AS VARCHAR[])) AS supplied_tokens
@@ -120,7 +120,7 @@ SELECT * FROM (
   SELECT received_at, ctrt_nmb, contract_uid,
     CASE WHEN ctrt_nmb IS NULL THEN 'null key'
          WHEN NOT {DUCKDB_FEED_KEY_OK} THEN 'bad key'
-         WHEN contract_uid IS NULL OR trim(contract_uid) = '' THEN 'missing token' END AS problem
+         WHEN contract_uid IS NULL OR trim(contract_uid, ' \t\n\v\f\r') = '' THEN 'missing token' END AS problem
   FROM mapping_feed)
 WHERE problem IS NOT NULL
 """
@@ -132,11 +132,11 @@ s AS (SELECT contract_uid FROM token_map WHERE ctrt_nmb IS NOT NULL AND contract
       GROUP BY 1 HAVING count(DISTINCT ctrt_nmb) > 1)
 SELECT (SELECT count(*) FROM token_map) AS row_count,
        (SELECT count(*) FROM token_map WHERE contract_uid IS NULL) AS null_tokens,
-       (SELECT count(*) FROM token_map WHERE contract_uid IS NOT NULL AND trim(contract_uid) = '') AS empty_tokens,
+       (SELECT count(*) FROM token_map WHERE contract_uid IS NOT NULL AND trim(contract_uid, ' \t\n\v\f\r') = '') AS empty_tokens,
        (SELECT count(*) FROM k) AS distinct_keys,
        (SELECT count(*) FROM k WHERE n > 1) AS repeated_keys,
        (SELECT count(*) FROM k WHERE t > 1) AS conflicting_keys,
        (SELECT count(*) FROM k WHERE NOT regexp_full_match(ctrt_nmb, '[0-9]{16}')) AS irregular_keys,
        (SELECT count(*) FROM s) AS shared_tokens,
-       (SELECT count(*) FROM token_map WHERE contract_uid IS NULL OR trim(contract_uid) = '') = 0 AS passed
+       (SELECT count(*) FROM token_map WHERE contract_uid IS NULL OR trim(contract_uid, ' \t\n\v\f\r') = '') = 0 AS passed
 """

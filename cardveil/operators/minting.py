@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardveil.functions.cards import trimmed
 from cardveil.session import ship_package, shared_dir
 
 # Session setting holding the token secret as hex (16, 24 or 32 bytes).
@@ -36,14 +37,14 @@ DEVELOPMENT_SECRET_HEX = "000102030405060708090a0b0c0d0e0f"
 
 RADIX = 10
 ROUNDS = 10
-# Key count from which the unrolled cipher pays for its longer code generation
-# (measured: 13k keys 1.4 s aggregate vs 2.2 s unrolled; 200k keys 8.3 s vs 5.5 s).
-UNROLL_MIN_KEYS = 100_000
 
 
 def session_secret(spark: SparkSession) -> bytes:
-    """The token secret configured in the session, else the development secret."""
-    value = spark.conf.get(SECRET_CONF, None) or DEVELOPMENT_SECRET_HEX
+    """The token secret configured in the session; a local session may go without one."""
+    value = spark.conf.get(SECRET_CONF, None)
+    if not value and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SECRET_CONF}: tokens minted under the development secret can be reversed by anyone")
+    value = value or DEVELOPMENT_SECRET_HEX
     secret = bytes.fromhex(value)
     if len(secret) not in (16, 24, 32):
         raise ValueError(f"{SECRET_CONF} must hold 16, 24 or 32 bytes as hex")
@@ -146,10 +147,8 @@ def ff1_encrypt_columns(
 
 
 def _encrypt_keys(keys: DataFrame, key_col: str, token_col: str, secret: bytes, tweak: bytes) -> DataFrame:
-    """FF1 over a key table, unrolled for large key sets, as one ``aggregate`` expression otherwise."""
-    if keys.count() >= UNROLL_MIN_KEYS:
-        return ff1_encrypt_columns(keys, key_col, token_col, secret, tweak=tweak)
-    return keys.select(F.col(key_col), ff1_encrypt(keys.sparkSession, key_col, secret, tweak=tweak).alias(token_col))
+    """FF1 over a key table."""
+    return ff1_encrypt_columns(keys, key_col, token_col, secret, tweak=tweak)
 
 
 def mint_tokens(
@@ -192,7 +191,7 @@ def mint_tokens(
 
 def check_minted(minted: DataFrame, token_col: str = "token") -> None:
     """Fail when a minted token is missing or empty."""
-    bad = minted.where(F.col(token_col).isNull() | (F.trim(F.col(token_col)) == "")).limit(1).count()
+    bad = minted.where(F.col(token_col).isNull() | (trimmed(F.col(token_col)) == "")).limit(1).count()
     if bad:
         raise RuntimeError("a minted token is missing or empty")
 

@@ -9,13 +9,14 @@ concurrently from a small thread pool on the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.sources.files import path_exists, write_text_file
+from cardveil.sources.files import decoded, path_exists, write_text_file
 
 # Concurrent folder writes; each is an independent Spark job.
 PUBLISH_THREADS = 8
@@ -34,6 +35,11 @@ def read_stage(spark: SparkSession, path: str, schema, delivery_col: str = "deli
     return stage.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
+def error_text(exc: Exception) -> str:
+    """Class and whole message of an error, with every long number masked."""
+    return re.sub(r"[0-9](?:[ -]?[0-9]){11,}", "****", f"{type(exc).__name__}: {exc}")
+
+
 def write_delivery_folders(
     stage: DataFrame,
     targets: Iterable[tuple[str, str]],
@@ -48,7 +54,7 @@ def write_delivery_folders(
             stage.where(F.col(delivery_col) == delivery).drop(delivery_col).write.mode(mode).parquet(folder)
             return delivery, None
         except Exception as exc:
-            return delivery, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+            return delivery, error_text(exc)
 
     items = list(targets)
     if not items:
@@ -62,7 +68,7 @@ def read_delivery_folders(spark: SparkSession, root: str, schema, delivery_col:
     data_cols = [f for f in schema.fields if f.name != delivery_col]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
     df = spark.read.schema(ddl).parquet(f"{root.rstrip('/')}/*/")
-    folder = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)/[^/]+$", 1)
+    folder = decoded(F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)/[^/]+$", 1))
     return df.select(F.concat(folder, F.lit(".csv")).alias(delivery_col), *[F.col(f"`{f.name}`") for f in data_cols])
 
 

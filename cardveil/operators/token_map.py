@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.functions.cards import luhn_valid
+from cardveil.functions.cards import luhn_valid, trimmed
 
 KEY = "ctrt_nmb"
 TOKEN = "contract_uid"
@@ -18,7 +18,7 @@ TOKEN = "contract_uid"
 
 def non_empty(c: Column) -> Column:
     """Non-null and not blank after trimming whitespace."""
-    return c.isNotNull() & (F.trim(c) != "")
+    return c.isNotNull() & (trimmed(c) != "")
 
 
 def dedup_token_map(token_map: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def quarantine_feed_rows(feed: DataFrame) -> DataFrame:
 def valid_feed_pairs(feed: DataFrame) -> DataFrame:
     """Valid supplied rows as normalized ``(ctrt_nmb, contract_uid)``; token trimmed."""
     return feed.where(feed_problem(KEY, TOKEN).isNull()).select(
-        normalized_feed_key(KEY).alias(KEY), F.trim(F.col(TOKEN)).alias(TOKEN)
+        normalized_feed_key(KEY).alias(KEY), trimmed(F.col(TOKEN)).alias(TOKEN)
     )
 
 
@@ -144,7 +144,7 @@ def validate_token_map(stored: DataFrame) -> DataFrame:
     rows = stored.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col(TOKEN).isNull()).alias("null_tokens"),
-        F.count_if(F.col(TOKEN).isNotNull() & (F.trim(F.col(TOKEN)) == "")).alias("empty_tokens"),
+        F.count_if(F.col(TOKEN).isNotNull() & (trimmed(F.col(TOKEN)) == "")).alias("empty_tokens"),
     )
     # Three one-row aggregates side by side: union them and take each column's value.
     parts = rows.unionByName(key_stats, allowMissingColumns=True).unionByName(shared, allowMissingColumns=True)

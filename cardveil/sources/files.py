@@ -10,8 +10,10 @@ zero-length files.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,22 +49,33 @@ def read_delivery(
     )
     df = reader.csv(paths)
     return df.select(
-        F.substring_index(F.col("_metadata.file_path"), "/", -1).alias("delivery"), *[F.col(f"`{c}`") for c in df.columns]
+        decoded(F.substring_index(F.col("_metadata.file_path"), "/", -1)).alias("delivery"), *[F.col(f"`{c}`") for c in df.columns]
     )
 
 
+def decoded(name: Column) -> Column:
+    """A file name as it is on disk, from its escaped form in a file's metadata."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def read_mapping_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Supplied key/token files, bound by header name whatever their column order."""
-    df = (
+    """Supplied key/token files, bound by header name whatever their column order.
+
+    Files are grouped by their header, which may differ from file to file.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
-        .csv(paths)
     )
-    return df.select(F.col("ctrt_nmb").cast("string"), F.col("contract_uid").cast("string"))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in sorted(map(unquote, spark.read.text(paths).inputFiles())):
+        by_header.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    parts = [reader.csv(files).select("ctrt_nmb", "contract_uid") for header, files in by_header.items() if header]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], "ctrt_nmb string, contract_uid string"))
 
 
 def _fs(spark: SparkSession, path: str):

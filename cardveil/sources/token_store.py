@@ -93,8 +93,9 @@ class TokenStore:
         The new snapshot becomes current only when its write has committed.
         The version being read stays untouched.
         """
-        v = self.current_version() + 1
-        path = self._version_path(v)
+        # A version left half-written by a crash is passed over, never reused.
+        present = [int(m.group(1)) for n in subfolders(self.spark, self.root) if (m := _VERSION.match(n))]
+        path = self._version_path(max([self.current_version(), *present]) + 1)
         (
             table.select(KEY, TOKEN)
             .repartition(files, F.col(KEY))
