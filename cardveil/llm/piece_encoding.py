@@ -25,6 +25,7 @@ from cardveil.session import ship_package
 
 SPACE = "▁"  # how the model writes a space
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6  # kinds of pieces
+AT_ONCE = 500  # texts whose pieces are held in memory together
 # Appended to a model file: no character map, no added, removed or escaped spaces.
 AS_IT_IS = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
 
@@ -172,9 +173,12 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     data = spark.sparkContext.broadcast(_read_model(spark, model_path))
 
     @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>")
-    def pieces(texts: pd.Series) -> pd.DataFrame:
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = _loaded(data.value)
-        return pd.DataFrame([model.encode(t or "") for t in texts], columns=["ids", "starts", "ends"])
+        for texts in batches:
+            for start in range(0, len(texts), AT_ONCE):
+                some = texts.iloc[start : start + AT_ONCE]
+                yield pd.DataFrame([model.encode(t or "") for t in some], columns=["ids", "starts", "ends"])
 
     found = docs.select(F.struct("*").alias("row"), pieces(F.col("text").cast("string")).alias("pieces"))
     return found.select("row", "pieces.ids", "pieces.starts", "pieces.ends")
