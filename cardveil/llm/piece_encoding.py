@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from cardveil.session import ship_package
 
 SPACE = "▁"  # how the model writes a space
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6  # kinds of pieces
-AT_ONCE = 500  # texts whose pieces are held in memory together
+AT_ONCE = 1 << 20  # bytes of text whose pieces are held in memory together, or one text
 # Appended to a model file: no character map, no added, removed or escaped spaces.
 AS_IT_IS = bytes([0x1A, 8, 0x12, 0, 0x18, 0, 0x20, 0, 0x28, 0])
 
@@ -143,9 +144,9 @@ class Model:
         cuts = np.concatenate([[0, 0], np.cumsum(self.size[ids]), [len(origin) - 1]])
         return np.concatenate([[self.begin], ids, [self.end]]).astype(np.int32), origin[cuts[:-1]], origin[cuts[1:]]
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without begin and end marks."""
-        return self.library.decode(ids.tolist())
+        return self.library.decode(ids)
 
 
 @lru_cache(maxsize=2)
@@ -161,6 +162,25 @@ def _read_model(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
+def in_portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``AT_ONCE`` bytes."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)) // AT_ONCE
+    cuts = [0, *np.flatnonzero(np.diff(ends)) + 1, len(texts)]
+    return (texts.slice(a, b - a) for a, b in pairwise(cuts) if b > a)
+
+
+def list_array(parts: Sequence[np.ndarray]) -> pa.Array:
+    """One list of integers for each of ``parts``."""
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
+
+
+def row_bounds(lists: pa.Array) -> np.ndarray:
+    """Where each row's values begin in ``lists.flatten()``, and where the last ones end."""
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``row`` (the input row), ``ids``, ``starts``, ``ends`` for every row of ``docs`` with a ``text``.
 
@@ -172,13 +192,12 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     ship_package(spark)
     data = spark.sparkContext.broadcast(_read_model(spark, model_path))
 
-    @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _loaded(data.value)
-        for texts in batches:
-            for start in range(0, len(texts), AT_ONCE):
-                some = texts.iloc[start : start + AT_ONCE]
-                yield pd.DataFrame([model.encode(t or "") for t in some], columns=["ids", "starts", "ends"])
+        for texts in chain.from_iterable(map(in_portions, batches)):
+            encoded = zip(*(model.encode(t or "") for t in texts.to_pylist()))
+            yield pa.StructArray.from_arrays([list_array(part) for part in encoded], ["ids", "starts", "ends"])
 
     found = docs.select(F.struct("*").alias("row"), pieces(F.col("text").cast("string")).alias("pieces"))
     return found.select("row", "pieces.ids", "pieces.starts", "pieces.ends")
@@ -190,24 +209,27 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     ship_package(spark)
     data = spark.sparkContext.broadcast(_read_model(spark, model_path))
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
         model = _loaded(data.value)
-        return pd.Series([model.decode(i) if i is not None else "" for i in ids], dtype=object)
+        values, bounds = ids.flatten().to_numpy(), row_bounds(ids)
+        return pa.array([model.decode(values[a:b].tolist()) for a, b in pairwise(bounds)], pa.string())
 
     return encoded.withColumn("decoded", text("ids"))
 
 
-def little_endian(ids: pd.Series) -> pd.Series:
+def little_endian(ids: pa.Array) -> pa.Array:
     """Each row's ids as unsigned 32-bit integers, lowest byte first."""
-    return pd.Series([np.asarray(i, "<u4").tobytes() for i in ids], dtype=object)
+    values = ids.flatten().to_numpy().astype("<u4")
+    offsets = row_bounds(ids) * 4
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(values)]).cast(pa.binary())
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode(table(spark, folder, "documents").select("doc_id", "text"), model)
-    packed = F.pandas_udf(little_endian, "binary")
+    packed = F.arrow_udf(little_endian, "binary")
     return decode(encoded.select("row.doc_id", "ids"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
