@@ -6,6 +6,8 @@ Every job takes the session and the folder holding the input tables
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ AUTH_CARD_COLUMNS = ("cno", "custno")
 NOTE_CARD_COLUMNS = ("kyf",)
 NOTE_TEXT_COLUMNS = ("key_clm", "nni_clm_1", "nni_clm_2", "nni_clm_3")
 
-# The moment the landing listing and ledger were taken; reports that age
-# files are evaluated at it. Override with the ``spark.cardveil.now`` setting.
+# Reports that age files do so as of this UTC time (``yyyy-mm-dd hh:mm:ss``), taken from the
+# session setting or else the environment variable; without either, as of the current time.
 NOW_CONF = "spark.cardveil.now"
-DEFAULT_NOW = "2025-01-05 00:00:00"
+NOW_VARIABLE = "CARDVEIL_NOW"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,9 +29,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def now(spark: SparkSession) -> Column:
-    """The setting's time in UTC, whatever the session's zone."""
-    value = spark.conf.get(NOW_CONF, None) or DEFAULT_NOW
-    return F.to_timestamp(F.lit(f"{value}Z"))
+    """The time at which files are aged, whatever the session's zone."""
+    value = spark.conf.get(NOW_CONF, None) or os.environ.get(NOW_VARIABLE)
+    return F.to_timestamp(F.lit(f"{value}Z")) if value else F.current_timestamp()
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

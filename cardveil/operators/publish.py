@@ -3,20 +3,23 @@
 Deliveries are staged once as a Parquet table partitioned by delivery; each
 delivery's own folder is then written from that stage with partition pruning,
 so every delivery folder is committed by Spark's own committer (with
-``_SUCCESS``) while the data is read only once overall. Folder writes run
-concurrently from a small thread pool on the driver.
+``_SUCCESS``) while the data is read only once overall. A new delivery is
+written beside its destination and moved there when complete, so a run that
+stops never leaves half a delivery in place. Folder writes run concurrently
+from a small thread pool on the driver.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.sources.files import decoded, path_exists, write_text_file
+from cardveil.sources.files import decoded, move_folder, path_exists, write_text_file
 
 # Concurrent folder writes; each is an independent Spark job.
 PUBLISH_THREADS = 8
@@ -46,12 +49,25 @@ def write_delivery_folders(
     mode: str,
     delivery_col: str = "delivery",
 ) -> dict[str, str | None]:
-    """Write each ``(delivery, folder)`` from the stage; returns delivery -> error text or None."""
+    """Write each ``(delivery, folder)`` from the stage; returns delivery -> error text or None.
+
+    ``mode`` is ``overwrite``, or ``errorifexists`` to refuse folders that exist.
+    """
+    spark = stage.sparkSession
 
     def one(item: tuple[str, str]) -> tuple[str, str | None]:
         delivery, folder = item
         try:
-            stage.where(F.col(delivery_col) == delivery).drop(delivery_col).write.mode(mode).parquet(folder)
+            rows = stage.where(F.col(delivery_col) == delivery).drop(delivery_col)
+            if mode == "overwrite":
+                rows.write.mode(mode).parquet(folder)
+                return delivery, None
+            if path_exists(spark, folder):
+                raise FileExistsError(folder)
+            parent = folder.rstrip("/").rpartition("/")[0]
+            attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
+            rows.write.parquet(attempt)
+            move_folder(spark, attempt, folder)
             return delivery, None
         except Exception as exc:
             return delivery, error_text(exc)
@@ -72,10 +88,10 @@ def read_delivery_folders(spark: SparkSession, root: str, schema, delivery_col:
     return df.select(F.concat(folder, F.lit(".csv")).alias(delivery_col), *[F.col(f"`{f.name}`") for f in data_cols])
 
 
-def write_marker(spark: SparkSession, path: str, row_count: int) -> str | None:
+def write_marker(spark: SparkSession, path: str, row_count: int, overwrite: bool = False) -> str | None:
     """Create the ready marker holding the row count; returns a warning instead of failing."""
     try:
-        write_text_file(spark, path, f"{row_count}\n", overwrite=False)
+        write_text_file(spark, path, f"{row_count}\n", overwrite=overwrite)
         return None
     except Exception as exc:
         return f"marker not written: {type(exc).__name__}"

@@ -30,12 +30,9 @@ from cardveil.operators.publish import stage_by_delivery, write_delivery_folders
 from cardveil.operators.token_map import KEY, TOKEN, validate_token_map
 from cardveil.operators.tokenize import apply_card_tokens, apply_text_tokens, lookup_stored
 from cardveil.session import shared_dir
+from cardveil.sources.ledger import append_events
 from cardveil.sources.token_store import TokenStore
 
-LEDGER_SCHEMA = (
-    "delivery string, table_name string, seq bigint, status string, row_count bigint, reason string, "
-    "logged_at timestamp"
-)
 OUTCOME_SCHEMA = (
     "delivery string, table_name string, destination string, status string, reason string, row_count bigint"
 )
@@ -190,7 +187,7 @@ def protect_deliveries(
             if err is not None:
                 reasons[d] = "publish failed"
             else:
-                warn = write_marker(spark, f"{lake_root.rstrip('/')}/{facts[d]['marker']}", facts[d]["rows_in"])
+                warn = write_marker(spark, f"{lake_root.rstrip('/')}/{facts[d]['marker']}", facts[d]["rows_in"], publish_mode == "overwrite")
                 if warn:
                     warnings[d] = warn
         accepted = [d for d in accepted if reasons[d] is None]
@@ -208,7 +205,7 @@ def protect_deliveries(
     ]
     outcomes = spark.createDataFrame(outcome_rows, OUTCOME_SCHEMA)
     if ledger_path:
-        append_outcomes(outcomes, ledger_path)
+        append_events(outcomes.drop("destination"), ledger_path)
     return ProtectRun(
         outcomes=outcomes,
         accepted=staged.where(F.col("delivery").isin(accepted)),
@@ -217,16 +214,3 @@ def protect_deliveries(
         findings_path=findings_path,
         stage_path=stage_path,
     )
-
-
-def append_outcomes(outcomes: DataFrame, ledger_path: str) -> None:
-    """Append one outcome event (``seq`` 3) per delivery to the ledger."""
-    outcomes.select(
-        "delivery",
-        "table_name",
-        F.lit(3).cast("bigint").alias("seq"),
-        "status",
-        "row_count",
-        "reason",
-        F.current_timestamp().alias("logged_at"),
-    ).write.mode("append").parquet(ledger_path)

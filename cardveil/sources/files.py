@@ -104,6 +104,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet."""
+    fs, from_path = _fs(spark, source)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(to_path):
+        raise FileExistsError(target)
+    fs.mkdirs(to_path.getParent())
+    if not fs.rename(from_path, to_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, folder)

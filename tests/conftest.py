@@ -16,6 +16,7 @@ def local_session(*args, **kwargs):
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("cardveil-tests", cores="*", shuffle_partitions=8)
+    session.conf.set("spark.cardveil.now", "2025-01-05 00:00:00")
     if not session.conf.get("spark.checkpoint.dir", None):
         base = tempfile.mkdtemp(prefix="cardveil-tests-")
         session.conf.set("spark.checkpoint.dir", base)
