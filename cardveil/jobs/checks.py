@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.jobs.common import AUTH_CARD_COLUMNS, NOTE_CARD_COLUMNS, NOTE_TEXT_COLUMNS, table
+from cardveil.jobs.common import AUTH_CARD_COLUMNS, NOTE_CARD_COLUMNS, NOTE_TEXT_COLUMNS, table, union_all
 from cardveil.operators import gates, leaks
 from cardveil.operators.minting import session_secret
 from cardveil.operators.token_map import validate_token_map
@@ -54,6 +54,13 @@ def validate_token_map_job(spark: SparkSession, folder: str) -> DataFrame:
     return validate_token_map(table(spark, folder, "token_map"))
 
 
+def leak_findings_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw card numbers each table's columns held, month by month."""
+    policies, token_map = table(spark, folder, "table_policies"), table(spark, folder, "token_map")
+    found = [leaks.scan_for_leaks(table(spark, folder, t), policies, token_map) for t in ("card_auths", "contract_notes")]
+    return leaks.leaks_by_month(union_all(found))
+
+
 def leak_report_by_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-number exposure per table and column across all deliveries, exempt columns included."""
     tables = [table(spark, folder, "card_auths"), table(spark, folder, "contract_notes")]

@@ -76,6 +76,12 @@ def audit_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
     return L.audit_backlog(table(spark, folder, "ingest_ledger"), table(spark, folder, "landing_files"), now(spark))
 
 
+def ingest_metrics_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed, failed and queued deliveries every 1000 seconds since the start of 2024."""
+    events = union_all([table(spark, folder, t) for t in ("ingest_ledger", "ledger_archive")])
+    return L.ingest_metrics_history(events, "2024-01-01 00:00:00", "2025-01-05 00:00:00")
+
+
 def verify_published_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Local output tree against its lake copy by MD5: match, missing, different, extra."""
     return verify_published_copies(table(spark, folder, "lake_objects"))

@@ -22,6 +22,7 @@ from cardveil.functions.cards import (
     mask_digits,
     strip_separators,
 )
+from cardveil.functions.names import file_date, month_string, table_name, year_string
 from cardveil.operators.policy import SKIP, TABLE, with_policy
 from cardveil.operators.token_map import TOKEN
 
@@ -89,6 +90,20 @@ def summarize_leaks(findings: DataFrame, delivery_col: str = "delivery") -> Data
     return findings.groupBy(delivery_col, "column_name").agg(F.count(F.lit(1)).alias("findings"))
 
 
+def leaks_by_month(findings: DataFrame) -> DataFrame:
+    """Findings per table, column and month of the delivery's date, with the distinct masked numbers.
+
+    A masked number shows four digits, so a set of them stays small.
+    """
+    day = file_date(F.col("delivery"))
+    keys = [table_name(F.col("delivery")).alias("table_name"), F.col("column_name"), year_string(day).alias("year"), month_string(day).alias("month")]
+    return findings.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("findings"),
+        F.count_distinct("delivery").alias("deliveries"),
+        F.array_sort(F.collect_set("masked")).alias("masked"),
+    )
+
+
 def leak_report(tables: Sequence[DataFrame], policies: DataFrame, token_map: DataFrame | None) -> DataFrame:
     """Exposure per table and column over all deliveries, exempt columns included."""
     parts = []

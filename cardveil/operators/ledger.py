@@ -7,7 +7,7 @@ partial+final ``max_by`` aggregation rather than a window over all events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardveil.operators.routing import STALE_SECONDS, is_stale, latest_events
@@ -49,6 +49,33 @@ def ingest_metrics(ledger: DataFrame) -> DataFrame:
     )
 
 
+def ingest_metrics_history(events: DataFrame, start: str, end: str, step: int = 1000) -> DataFrame:
+    """Deliveries processed, failed and queued at every multiple of ``step`` seconds from ``start`` to ``end`` (UTC).
+
+    Each change of a delivery's state becomes a +1 and a -1 at the next sample;
+    the running totals then cover samples only, however many events there are.
+    """
+    spark = events.sparkSession
+    events = events.where(F.col("logged_at").isNotNull()).select("delivery", "seq", "logged_at", "status").distinct()
+    so_far = Window.partitionBy("delivery").orderBy("logged_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    states = events.withColumn("state", F.max(F.struct("seq", "logged_at", "status")).over(so_far)["status"])
+    states = states.select("delivery", "logged_at", "state").distinct()
+    before = F.lag("state").over(Window.partitionBy("delivery").orderBy("logged_at"))
+    states = states.withColumn("before", before)
+
+    kinds = {"processed": ["processed"], "failed": ["failed"], "queue_size": ["pending", "processing"]}
+    one = lambda col, names: F.coalesce(F.col(col).isin(names), F.lit(False)).cast("bigint")
+    first, last = (F.unix_seconds(F.to_timestamp(F.lit(f"{t}Z"))) for t in (start, end))
+    slot = F.greatest(F.ceil(F.unix_micros("logged_at") / (step * 1_000_000)), F.ceil(first / step)).cast("bigint")
+    changes = states.groupBy(slot.alias("slot")).agg(*[F.sum(one("state", v) - one("before", v)).alias(k) for k, v in kinds.items()])
+    grid = spark.range(1).select(F.explode(F.sequence(F.ceil(first / step), F.floor(last / step))).alias("slot"))
+    running = Window.orderBy("slot")
+    return grid.join(changes, "slot", "left").select(
+        F.timestamp_seconds(F.col("slot") * step).alias("sampled_at"),
+        *[F.coalesce(F.sum(k).over(running), F.lit(0)).cast("bigint").alias(k) for k in kinds],
+    )
+
+
 def audit_backlog(
     ledger: DataFrame, files: DataFrame, now: Column, prefix: str = LANDING_PREFIX, seconds: int = STALE_SECONDS
 ) -> DataFrame:

@@ -202,13 +202,16 @@ def mint_tokens_batched(
     key_col: str = "card_key",
     token_col: str = "token",
     batch_size: int = 100_000,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Tokens from a caller-supplied batch encoder, called on the executors.
 
     Each partition sends its keys in batches of at most ``batch_size``. A
     batch that comes back with a different count, a missing value or an empty
     token fails the task, so a short response can never leave a raw number
-    in place. The encoder must be picklable.
+    in place. With ``allow_missing`` a missing or empty answer becomes NULL
+    instead, for callers that can do without some keys. The encoder must be
+    picklable.
     """
     schema = f"{key_col} string, {token_col} string"
     ship_package(keys.sparkSession)
@@ -220,9 +223,10 @@ def mint_tokens_batched(
             tokens = list(encoder(values))
             if len(tokens) != len(values):
                 raise RuntimeError(f"encoder returned {len(tokens)} tokens for {len(values)} keys")
-            if any(t is None or str(t).strip() == "" for t in tokens):
+            tokens = [None if t is None or str(t).strip() == "" else str(t) for t in tokens]
+            if None in tokens and not allow_missing:
                 raise RuntimeError("encoder returned a missing or empty token")
-            return pd.DataFrame({key_col: values, token_col: [str(t) for t in tokens]})
+            return pd.DataFrame({key_col: values, token_col: pd.Series(tokens, dtype=object)})
 
         for pdf in batches:
             pending.extend(pdf[key_col].tolist())

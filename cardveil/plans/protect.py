@@ -16,20 +16,22 @@ written from the stage only after they pass every gate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions import names as N
 from cardveil.functions.cards import card_key, overlong, valid_candidate_keys
 from cardveil.operators.leaks import scan_for_leaks
-from cardveil.operators.minting import check_minted, mint_tokens
-from cardveil.operators.policy import CC, CONTAINER, POLICY_FOUND, TABLE, TEXT, with_policy
+from cardveil.operators.minting import check_minted, mint_tokens, mint_tokens_batched
+from cardveil.operators.policy import CC, CONTAINER, DELIMITER, POLICY_FOUND, TABLE, TEXT, policy_rows, with_policy
 from cardveil.operators.publish import stage_by_delivery, write_delivery_folders, write_marker
-from cardveil.operators.token_map import KEY, TOKEN, validate_token_map
+from cardveil.operators.token_map import KEY, TOKEN, new_mapping_rows, validate_token_map
 from cardveil.operators.tokenize import apply_card_tokens, apply_text_tokens, lookup_stored
 from cardveil.session import shared_dir
+from cardveil.sources.files import read_delivery
 from cardveil.sources.ledger import append_events
 from cardveil.sources.token_store import TokenStore
 
@@ -100,11 +102,13 @@ def protect_deliveries(
     df: DataFrame,
     policies: DataFrame,
     store: TokenStore,
-    secret: bytes,
+    secret: bytes | None,
     work_dir: str,
     lake_root: str | None = None,
     ledger_path: str | None = None,
     publish_mode: str = "errorifexists",
+    service: Callable[[list[str]], list[str | None]] | None = None,
+    supplied: DataFrame | None = None,
 ) -> ProtectRun:
     """Protect every delivery in ``df`` (a ``delivery`` column plus string data columns).
 
@@ -113,6 +117,11 @@ def protect_deliveries(
     deliveries are published under their dated destination followed by a
     ready marker holding the row count; with ``ledger_path`` one outcome per
     delivery is appended to the ledger.
+
+    Keys without a stored token get one from ``supplied`` pairs first, then from
+    ``service``, which takes a list of keys and returns their tokens, or without
+    a service by FF1 under ``secret``. A delivery with a key that the service
+    does not answer is refused.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -138,6 +147,8 @@ def protect_deliveries(
             reasons[d] = None
     runnable = sorted(d for d, r in reasons.items() if r is None)
     work = tagged.where(F.col("delivery").isin(runnable))
+    if supplied is not None and map_ok:
+        store.append(new_mapping_rows(supplied, store.load()))
 
     # Keys, minting and the map update: once for all runnable deliveries.
     keys = delivery_keys(work, card_cols, text_cols).checkpoint()
@@ -145,7 +156,17 @@ def protect_deliveries(
     stored = store.load()
     looked = lookup_stored(needed, stored).checkpoint()
     unmapped = looked.where(F.col("token").isNull()).select("card_key")
-    minted = mint_tokens(unmapped, secret, reserved=stored.select(TOKEN))
+    if service:
+        answers = mint_tokens_batched(unmapped, service, allow_missing=True).checkpoint()
+        minted = answers.where(F.col("token").isNotNull())
+        unserved = keys.join(answers.where(F.col("token").isNull()), "card_key", "left_semi")
+        for r in unserved.select("delivery").distinct().collect():
+            reasons[r["delivery"]] = "no answer from the token service"
+        runnable = [d for d in runnable if reasons[d] is None]
+        work = work.where(F.col("delivery").isin(runnable))
+        needed = keys.where(F.col("delivery").isin(runnable)).select("card_key").distinct()
+    else:
+        minted = mint_tokens(unmapped, secret, reserved=stored.select(TOKEN))
     check_minted(minted)
     if not minted.isEmpty():
         store.append(minted.select(F.col("card_key").alias(KEY), F.col("token").alias(TOKEN)))
@@ -214,3 +235,31 @@ def protect_deliveries(
         findings_path=findings_path,
         stage_path=stage_path,
     )
+
+
+def read_by_policy(spark: SparkSession, paths: list[str], policies: DataFrame, multi_line: bool = True) -> dict[str, DataFrame]:
+    """Delivery files read with their policies' delimiters, one table for each policy name.
+
+    The files of a table share a header. A quoted field may hold line breaks, so
+    each file is read by one task; without ``multi_line``, for files known to
+    have none, large files are split.
+    """
+    name = N.file_name(F.col("path"))
+    files = spark.createDataFrame([(p,) for p in paths], "path string").withColumn(TABLE, N.table_name(name))
+    groups: dict[tuple[str, str], list[str]] = {}
+    for r in files.join(policy_rows(policies), TABLE, "left").collect():
+        groups.setdefault((r[TABLE] or "", r[DELIMITER] or ","), []).append(r["path"])
+    return {t: read_delivery(spark, found, sep, multi_line=multi_line) for (t, sep), found in sorted(groups.items())}
+
+
+def protect_files(
+    spark: SparkSession, paths: list[str], policies: DataFrame, store: TokenStore, secret: bytes | None, work_dir: str, **options
+) -> dict[str, ProtectRun]:
+    """Protect delivery files from landing to lake; a run for each table, by its name.
+
+    ``options`` are those of :func:`protect_deliveries`.
+    """
+    return {
+        t: protect_deliveries(df, policies, store, secret, f"{work_dir}/{t or 'unnamed'}", **options)
+        for t, df in read_by_policy(spark, paths, policies).items()
+    }
