@@ -7,7 +7,8 @@ verified by how many of the template's shingles stand near the match.
 A window that lies inside a true copy equals a window of the template and always
 shares its key. With a fifth of a window's shingles changed, four one-row bands
 still meet with probability 1 - (1 - 0.67) ** 4 = 0.99, and long notices span
-several windows. Notices shorter than a window are looked up shingle by shingle.
+several windows. Windows of a text start only at every fourth shingle, so a short
+notice may hold none of them whole; such notices are looked up shingle by shingle.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from cardveil.llm.common import saved
 
 WORDS = 5
 WIDTH, STRIDE = 8, 4  # shingles in a window, and from one window to the next
+SURE = WIDTH + STRIDE - 1  # a run of so many shingles holds a whole window wherever it starts
 BANDS = (0, 1 << 61, 1 << 62, 3 << 61)  # each makes another shingle the smallest
 CONTAINMENT = 0.8
 # Usual wordings of public licences.
@@ -84,7 +86,7 @@ def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]] =
     cut = spark.createDataFrame(rows, "license string, notice int, text string").withColumn("hashes", word_hashes(F.col("text")))
     cut = cut.select("license", "notice", five_word_shingles(F.col("hashes")).alias("parts"))
     single = F.transform("parts", lambda s: F.struct(F.lit(0).alias("position"), s.alias("key")))
-    keys = F.when(F.size("parts") < WIDTH, single).otherwise(window_keys(F.col("parts"), 1))
+    keys = F.when(F.size("parts") < SURE, single).otherwise(window_keys(F.col("parts"), 1))
     return cut.select("license", "notice", "parts", F.explode(keys).alias("k")).select("license", "notice", "parts", "k.key").distinct()
 
 

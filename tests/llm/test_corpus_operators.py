@@ -161,3 +161,11 @@ def test_licences_are_found_in_whole_and_with_small_changes(spark, docs):
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["license"]) for r in found} == {(1, "CC-BY-NC-4.0"), (2, "MIT")}
     assert licenses.scan_licenses(docs).count() == 0
+
+
+def test_short_licence_notices_are_found_wherever_they_stand(spark):
+    # Made-up notices of 12 to 15 words, which are 8 to 11 shingles, at the end of a text after 0 to 3 other words.
+    notices = {f"{size}-{i}": (" ".join(f"w{size}x{i}x{j}" for j in range(size)),) for size in range(12, 16) for i in range(40)}
+    rows = [(f"{name}/{before}", "other " * before + text) for name, (text,) in notices.items() for before in range(4)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), notices).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(d, d.split("/")[0]) for d, _ in rows}
