@@ -5,7 +5,8 @@ found by their form. Those finds are seeds: the two words before each one are a
 pattern, and the patterns and the number-like tokens that follow them make a
 graph. Belief spreads over it, from seeds to the patterns they follow and from
 reliable patterns to unknown tokens, and tokens believed strongly enough are
-reported too, such as a telephone number written without its country code.
+reported too, such as a telephone number written without its country code. A
+number written in groups, such as (555) 010-9999, counts as one token.
 """
 
 from __future__ import annotations
@@ -26,8 +27,15 @@ FORMS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])(?=(?:[0-9][\x20-]?){16})[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Tokens that may be identifiers of an unknown form: at least six digits, or an at sign.
-UNKNOWN = r"(?<!\S)(?=[^\s0-9]*+(?:[0-9][^\s0-9]*+){6}|[^\s@]++@[^\s@])[^\s]++"
+# One part of a number written in groups: digits joined by brackets, dots and hyphens, but no
+# network address, and nothing after them except punctuation.
+PART = r"\(?(?!(?:[0-9]++\.){3}[0-9])[0-9]++(?:[().-]++[0-9]++)*+\)?(?=[^\s\p{L}\p{N}]*+(?!\S))"
+# Six digits or more in such parts, with single spaces between them.
+ENOUGH = r"(?=(?:(?:(?!\x20\x20|\x20(?:[0-9]++\.){3}[0-9])[\x20().-]){0,4}[0-9]){6}[0-9().-]*+[^\s\p{L}\p{N}]*+(?!\S))"
+# Seven digits in a row are a number of their own, which ends there.
+GROUPED = rf"(?<![^\s\"':=]){ENOUGH}{PART}(?:(?<![0-9]{{7}})\x20(?:-\x20)?{PART})++"
+# What may be an identifier of an unknown form: at least six digits, in groups or in one token, or an at sign.
+UNKNOWN = rf"{GROUPED}|(?<!\S)(?=[^\s0-9]*+(?:[0-9][^\s0-9]*+){{6}}|[^\s@]++@[^\s@])[^\s]++"
 ROUNDS = 3
 LEAST_SEEDS = 5  # different identifiers that a pattern must have been seen with
 BELIEVED = 0.8

@@ -155,6 +155,23 @@ def test_identifiers_by_form_and_by_context(spark):
     assert spans(found[103])[:2] == [(0, 2, 15), (1, 16, 23)]
 
 
+def test_numbers_in_groups_are_found_by_context(spark):
+    # Invented numbers.
+    whole = ["(555) 010-9999", "555 010 9999", "020 7946 0958", "555.010 9999", "0 (20) 7946-0958", "555 - 010 - 9999", "0800 5550109", "5550109999", "555-010-9999"]
+    rows = [(f"seed {i}", f"please call +1 (555) 010-{1000 + i} soon") for i in range(60)]
+    rows += [(f"{n}{after}", f"please call {n}{after}") for n in whole for after in ("", " soon", ". 12 of us", ", 3rd floor")]
+    rows += [("apart", "please call 5550109999 2 times"), ("sold", "item (555) 010-8888 sold"), ("few", "please call 12 34 5"), ("part", "please call 12 34 56x"), ("gap", "please call 12 34  5678"), ("address", "1.2.3.4 please call 555 010 9999")]
+    rows += [("long", "1 " * 50_000 + "1" * 50_000 + "a"), ("quadratic", "12 34 56x " * 10_000)]
+    found = {r["doc_id"]: [tuple(s) for s in r["learned"]] for r in identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    for n in whole:
+        assert [found[n], found[f"{n} soon"]] == [[(3, 12, 12 + len(n))]] * 2
+        for after in (". 12 of us", ", 3rd floor"):
+            ((kind, start, end),) = found[n + after]
+            assert (kind, start) == (3, 12) and end - 12 - len(n) in (0, 1)  # single tokens keep their punctuation
+    assert found["apart"] == [(3, 12, 22)] and found["address"] == [(3, 20, 32)]
+    assert all(found[name] == [] for name in ("sold", "few", "part", "gap", "long", "quadratic"))
+
+
 def test_licences_are_found_in_whole_and_with_small_changes(spark, docs):
     long = licenses.TEMPLATES["MIT"][2]
     rows = [(1, "some words before. Licensed under CC BY-NC 4.0. and after"), (2, "x y z " + long.replace("charge", "cost") + " more"), (3, "the licence of the driver is in the car"), (4, None)]
