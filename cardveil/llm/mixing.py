@@ -4,13 +4,16 @@ A classifier taught by labelled documents gives every document a probability
 for each domain, so a document may count partly towards several. Rates, one for
 each document and never negative, are then fitted by projected gradient descent
 on the squared gaps between the expected tokens of each domain and its target.
-Each step is one distributed sum; only one number per domain reaches the driver.
+Each step is one distributed sum; only a few numbers per domain reach the driver.
+A target that no rates can meet is reported by a warning.
 """
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +27,7 @@ from cardveil.llm.common import saved
 TARGETS = {"good": 0.88, "poor": 0.10, "toxic": 0.02}
 MAX_LABELLED = 10_000  # labelled documents that the classifier learns from, picked by hash
 N_FEATURES = 1 << 13
+MISSED = 0.005  # a share further than this from its target is reported
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -56,32 +60,45 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return found.select("row", F.size("words").cast("long").alias("n_tokens"), every.alias("posterior"))
 
 
-def fit_rates(weighed: DataFrame, shares: list[float], most: float = 4.0, steps: int = 40, near: float = 1e-3) -> tuple[Column, list[float]]:
+def fit_rates(weighed: DataFrame, shares: list[float], steps: int = 40, near: float = 1e-3) -> tuple[Column, list[float]]:
     """A column with each row's rate, and the shares of tokens it leads to.
 
-    ``weighed`` has ``n_tokens`` and ``posterior``. Every rate starts at 1; a
-    step moves it against the gradient and back into 0 to ``most``. The gap of a
-    domain is measured against the domain's own size, which makes a step of one
-    safe. Targets of domains without tokens are shared out among the others.
+    ``weighed`` has ``n_tokens`` and ``posterior``. Every rate starts at 1 and has
+    no upper bound; a step moves it against the gradient and back to 0 if it fell
+    below. Gaps are measured against how much the domains overlap, which makes a
+    step of one safe, and enough by itself as long as no rate falls to 0. Targets
+    of domains without tokens are shared out among the others.
     """
-    part = [F.col("posterior")[i] for i in range(len(shares))]
+    n = len(shares)
+    part = [F.col("posterior")[i] for i in range(n)]
 
-    def totals(rate: Column) -> list[float]:
-        return [x or 0.0 for x in weighed.agg(*[F.sum(rate * F.col("n_tokens") * p).alias(f"d{i}") for i, p in enumerate(part)]).first()]
+    def sums(weights: list[Column]) -> np.ndarray:
+        found = weighed.agg(*[F.sum(F.col("n_tokens") * w).alias(f"d{i}") for i, w in enumerate(weights)]).first()
+        return np.array([x or 0.0 for x in found])
 
     rate = F.lit(1.0)
-    sizes = now = totals(rate)
-    whole, reachable = sum(sizes), sum(s for s, size in zip(shares, sizes) if size > 0)
+    first = sums(part + [p * q for p in part for q in part])
+    sizes = now = first[:n]
+    whole, reachable = sizes.sum(), sum(s for s, size in zip(shares, sizes) if size > 0)
     if not whole or not reachable:
-        return rate, [0.0 for _ in shares]
-    wanted = [whole * s / reachable if size > 0 else 0.0 for s, size in zip(shares, sizes)]
+        return rate, [float(x / whole) if whole else 0.0 for x in sizes]
+    wanted = np.array([whole * s / reachable if size > 0 else 0.0 for s, size in zip(shares, sizes)])
+    scale = np.linalg.pinv(first[n:].reshape(n, n), hermitian=True)
     for _ in range(steps):
-        if max(abs(a - b) for a, b in zip(now, wanted)) <= near * whole:
+        if np.abs(now - wanted).max() <= near * whole:
             break
-        push = [(a - b) / size if size > 0 else 0.0 for a, b, size in zip(now, wanted, sizes)]
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(most), rate - reduce(lambda x, y: x + y, [F.lit(g) * p for g, p in zip(push, part)])))
-        now = totals(rate)
-    return rate, [x / whole for x in now]
+        push = scale @ (now - wanted)
+        rate = F.greatest(F.lit(0.0), rate - reduce(lambda x, y: x + y, [F.lit(float(g)) * p for g, p in zip(push, part)]))
+        now = sums([rate * p for p in part])
+    return rate, [float(x / (now.sum() or 1.0)) for x in now]
+
+
+def warn_of_missed(targets: dict[str, float], reached: dict[str, float]) -> None:
+    """Warn of every domain whose share of tokens is not its target's share of all targets."""
+    whole = sum(targets.values()) or 1.0
+    missed = [f"{d} {reached[d]:.3f} instead of {t / whole:.3f}" for d, t in targets.items() if abs(reached[d] - t / whole) > MISSED]
+    if missed:
+        warnings.warn(f"shares of tokens miss their targets: {', '.join(missed)}", stacklevel=3)
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
@@ -89,13 +106,15 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
 
     ``copies`` is ``rate`` rounded up or down by a hash of id and text, so that
     the copies add up to the rates and a rerun gives the same. All input columns
-    come back inside ``row``, whatever their names.
+    come back inside ``row``, whatever their names. Targets that the documents
+    cannot meet, as those of domains that none belongs to, are reported by a warning.
     """
     domains = sorted(targets)
     found = domain_posteriors(docs, labelled, domains)
     mark = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 30)) / (1 << 30)
     weighed = saved(found.select("n_tokens", "posterior", F.col("row.doc_id").alias("doc_id"), mark.alias("mark")), "posteriors")
-    rate, _ = fit_rates(weighed, [targets[d] for d in domains])
+    rate, reached = fit_rates(weighed, [targets[d] for d in domains])
+    warn_of_missed(targets, dict(zip(domains, reached)))
     return found.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + mark).cast("long"))
 
 

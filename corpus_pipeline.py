@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from cardveil.jobs.common import table
 from cardveil.llm.common import saved
 from cardveil.llm.line_dedup import dedup_lines
-from cardveil.llm.mixing import label_domains, mix
+from cardveil.llm.mixing import TARGETS, label_domains, mix
 from cardveil.llm.near_dedup import near_duplicates
 from cardveil.llm.piece_encoding import encode
 from cardveil.llm.quality import score_quality
 
+# The quality classifier leaves no poor documents to mix; the other domains keep their proportions.
+KEPT_TARGETS = {domain: share for domain, share in TARGETS.items() if domain != "poor"}
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -39,7 +42,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the domains reach their shares of tokens."""
-    mixed = mix(docs, label_domains(table(spark, sf_dir, "labels"))).filter("copies > 0")
+    mixed = mix(docs, label_domains(table(spark, sf_dir, "labels")), KEPT_TARGETS).filter("copies > 0")
     return mixed.select("row", F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("copy")).select("copy.*")
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import warnings
 
 import numpy as np
 import pytest
@@ -121,6 +122,19 @@ def test_mixing_meets_its_targets(spark, docs):
     assert len(plain) == docs.count() and all(r["rate"] == pytest.approx(1) for r in plain)
 
 
+def test_mixing_lifts_a_rare_domain_to_its_target_and_reports_a_missed_one(spark):
+    rows = [(i, "sun moon star " * 20 if i % 50 else "bolt screw nut " * 20) for i in range(1000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, "sky" if i % 50 else "tools") for i in range(500)], "doc_id long, domain string")
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", message="shares of tokens")
+        mixed = mixing.mix(texts, labelled, {"sky": 0.7, "tools": 0.3})
+    copies = {r["tools"]: r["n"] for r in mixed.groupBy((F.col("row.doc_id") % 50 == 0).alias("tools")).agg(F.sum("copies").alias("n")).collect()}
+    assert copies[True] / sum(copies.values()) == pytest.approx(0.3, abs=0.03)
+    with pytest.warns(UserWarning, match="sea 0.000 instead of 0.100"):
+        mixing.mix(texts, labelled, {"sky": 0.6, "tools": 0.3, "sea": 0.1})
+
+
 def test_longest_url_rule_wins_and_the_model_judges_the_rest(spark):
     urls = [None, "no-scheme.com/", "http://a.COM/x", "https://b.example.com/en/1?q", "http://www.example.com/en/", "ftp://x.net/fr/", "http://notcom/", "http://com", "http://online-casino.example.org/en/5", "http://m.history.example.org/en/5"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
