@@ -12,9 +12,9 @@ from histograms, and one more pass over the terms corrects that for shared ones.
 from __future__ import annotations
 
 import heapq
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -28,12 +28,13 @@ from cardveil.jobs.common import table
 from cardveil.llm.common import saved
 from cardveil.session import ship_package
 
-BLOCK = 1_000_000  # postings that a task holds before it spills them
+BLOCK = 4_000_000  # words that a task holds before it spills their postings
 FAN_IN = 512  # tasks whose runs are merged at once
 PIECE = 1 << 20  # bytes of a text that are split into words at once
 # Letters and all bytes of non-ASCII characters form terms; A-Z become lower case.
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 
+RUN = ["lang", "shard", "task", "terms", "sources", "counts", "docs"]
 _RUNS = "lang string, shard int, task int, terms array<string>, sources array<string>, counts array<long>, docs array<long>"
 _FREQUENCIES = "lang string, term string, source string, count long, total long"
 _CORRECTIONS = "lang string, low int, high int, correction long"
@@ -49,71 +50,85 @@ def terms_of(text: str) -> Iterator[list[bytes]]:
         start = end
 
 
-def _packed(lang: str, shard: int, task: int, postings: list[tuple]) -> tuple:
-    return lang, shard, task, *map(list, zip(*postings))
+class Block:
+    """Postings of some documents in memory: which terms each holds, as numbers."""
+
+    def __init__(self):
+        self.terms, self.groups = defaultdict(count().__next__), defaultdict(count().__next__)
+        self.words, self.lengths, self.of_group, self.size = [], [], [], 0
+
+    def add(self, lang: str, source: str, text: str) -> None:
+        found = [np.fromiter(map(self.terms.__getitem__, terms), np.int64, len(terms)) for terms in terms_of(text)]
+        self.words += found
+        self.lengths.append(sum(map(len, found)))
+        self.of_group.append(self.groups[lang, source])
+        self.size += self.lengths[-1]
+
+    def runs(self, shards: int, task: int) -> pd.DataFrame:
+        """A run for each shard of each language: its terms in order, with occurrences and documents by source."""
+        rows, terms, groups = [], list(self.terms), list(self.groups)
+        if self.size:
+            doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+            once, times = np.unique(doc * len(terms) + np.concatenate(self.words), return_counts=True)
+            doc, term = np.divmod(once, len(terms))
+            posting, place = np.unique(np.array(self.of_group)[doc] * len(terms) + term, return_inverse=True)
+            group, term = np.divmod(posting, len(terms))
+            names = np.array([t.decode() for t in terms], object)
+            shard = np.array([xxhash.xxh32_intdigest(t) % shards for t in terms])[term]
+            langs, sources = (np.array(column, object)[group] for column in zip(*groups))
+            ranks = [np.argsort(sorted(range(len(keys)), key=keys.__getitem__)) for keys in (groups, names)]
+            lang = np.unique(langs, return_inverse=True)[1]
+            order = np.lexsort((ranks[0][group], ranks[1][term], shard, lang))
+            cuts = np.flatnonzero(np.diff(lang[order] * shards + shard[order])) + 1
+            columns = names[term], sources, np.bincount(place, times).astype(np.int64), np.bincount(place)
+            for run in np.split(order, cuts):
+                rows.append((langs[run[0]], shard[run[0]], task, *(column[run] for column in columns)))
+        return pd.DataFrame(rows, columns=RUN)
 
 
 def _runs(shards: int, most: int):
-    """Indexes documents block by block; a run is one row of parallel arrays."""
-
-    def spill(block: dict, task: int) -> pd.DataFrame:
-        runs: dict[tuple, list] = {}
-        for (lang, source), (seen, held) in block.items():
-            for term, count in seen.items():
-                runs.setdefault((lang, xxhash.xxh32_intdigest(term) % shards), []).append((term.decode(), source, count, held[term]))
-        rows = [_packed(lang, shard, task, sorted(postings)) for (lang, shard), postings in runs.items()]
-        return pd.DataFrame(rows, columns=["lang", "shard", "task", "terms", "sources", "counts", "docs"])
-
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get().partitionId()
-        block, size = {}, 0
+        task, block = TaskContext.get().partitionId(), Block()
         for frame in frames:
             for lang, source, text in zip(frame["lang"], frame["source"], frame["text"]):
-                seen, held = block.setdefault((lang, source), (Counter(), Counter()))
-                size -= len(seen)
-                once = set()
-                for terms in terms_of(text):
-                    seen.update(terms)
-                    once.update(terms)
-                held.update(once)
-                size += len(seen)
-                if size > most:
-                    yield spill(block, task)
-                    block, size = {}, 0
-        yield spill(block, task)
+                block.add(lang, source, text)
+                if block.size > most:
+                    yield block.runs(shards, task)
+                    block = Block()
+        yield block.runs(shards, task)
 
     return index
 
 
 def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[tuple]]]:
     """Each term of the given runs in order, with ``(source, count, docs)`` of every source."""
-    runs = [zip(r.terms, r.sources, r.counts, r.docs) for frame in frames for r in frame.itertuples()]
+    runs = [zip(r.terms, r.sources, r.counts.tolist(), r.docs.tolist()) for frame in frames for r in frame.itertuples()]
     for term, postings in groupby(heapq.merge(*runs), itemgetter(0)):
         sources: dict[str, tuple[int, int]] = {}
-        for _, source, count, docs in postings:
+        for _, source, times, docs in postings:
             before = sources.get(source, (0, 0))
-            sources[source] = before[0] + int(count), before[1] + int(docs)
+            sources[source] = before[0] + times, before[1] + docs
         yield term, [(source, *n) for source, n in sorted(sources.items())]
 
 
 def _rerun(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     postings = [(term, *of_source) for term, sources in _merged(frames) for of_source in sources]
-    yield pd.DataFrame([_packed(*key, postings)], columns=["lang", "shard", "task", "terms", "sources", "counts", "docs"])
+    yield pd.DataFrame([(*key, *map(list, zip(*postings)))], columns=RUN)
 
 
 def _frequencies(least_docs: int):
-    def count(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frequencies(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for term, sources in _merged(frames):
             if sum(docs for _, _, docs in sources) >= least_docs:
-                total = sum(count for _, count, _ in sources)
-                rows += [(key[0], term, source, count, total) for source, count, _ in sources]
+                total = sum(times for _, times, _ in sources)
+                rows += [(key[0], term, source, times, total) for source, times, _ in sources]
             if len(rows) > 50_000:
                 yield pd.DataFrame(rows, columns=["lang", "term", "source", "count", "total"])
                 rows = []
         yield pd.DataFrame(rows, columns=["lang", "term", "source", "count", "total"])
 
-    return count
+    return frequencies
 
 
 def term_frequencies(docs: DataFrame, least_docs: int, block: int = BLOCK, fan_in: int = FAN_IN) -> DataFrame:
