@@ -220,7 +220,7 @@ def protect_deliveries(
             facts[d]["destination"],
             "processed" if reasons[d] is None else "failed",
             reasons[d] if reasons[d] is not None else warnings.get(d),
-            facts[d]["rows_in"] if reasons[d] is None else None,
+            facts[d]["rows_in"],
         )
         for d in sorted(facts)
     ]
