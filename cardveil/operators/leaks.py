@@ -114,11 +114,14 @@ def leak_report(tables: Sequence[DataFrame], policies: DataFrame, token_map: Dat
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
-    findings = exclude_known_tokens(valid_candidates(cells), token_map)
-    return findings.groupBy(F.col(TABLE).alias("table_name"), "column_name").agg(
-        F.count(F.lit(1)).alias("findings"),
+    exempt = F.array_contains(F.col(SKIP), F.col("column_name"))
+    # A number that is everywhere is one row per delivery and column before it meets the tokens.
+    found = valid_candidates(cells).groupBy("delivery", TABLE, "column_name", "card_key")
+    found = found.agg(F.count(F.lit(1)).alias("times"), F.max(exempt).alias("exempt"))
+    return exclude_known_tokens(found, token_map).groupBy(F.col(TABLE).alias("table_name"), "column_name").agg(
+        F.sum("times").alias("findings"),
         F.count_distinct("delivery").alias("deliveries"),
-        F.max(F.array_contains(F.col(SKIP), F.col("column_name"))).alias("exempt"),
+        F.max("exempt").alias("exempt"),
     )
 
 

@@ -7,8 +7,9 @@ The plan shape is the same for every caller:
 2. resolve them once against the stored map, minting tokens for the rest
    (:func:`resolve_tokens`), and checkpoint that small key/token table;
 3. attach tokens to rows with equi-joins on the key. The key/token table is
-   broadcast only after counting it against a row bound; beyond the bound the
-   join shuffles and AQE splits skewed key partitions.
+   broadcast only after counting it against a row bound; beyond the bound only
+   the tokens of frequent keys are, and rows with such a key, or none, are dealt
+   evenly over the tasks of the join (:func:`join_balanced`).
 
 Free text is rewritten inside each row: only rows that hold a valid candidate
 are exploded, joined and regrouped; all other rows pass through untouched.
@@ -34,6 +35,8 @@ _T = "__cv_token"
 _RID = "__cv_rid"
 _KEYS = "__cv_keys"
 _MAP = "__cv_map"
+_HOT = "__cv_hot"
+_DEALT = "__cv_dealt"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -44,6 +47,36 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def frequent_keys(df: DataFrame, key_col: str) -> DataFrame:
+    """``key_col`` of the keys that would fill more than an average task of a shuffle, from a sketch of one pass."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tracked = min(max(100 * tasks, 10_000), 1_000_000)
+    top = F.call_function("approx_top_k", F.col(key_col), F.lit(min(tasks + 1, tracked)), F.lit(tracked))
+    top = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).select("rows", F.inline("top"))
+    frequent = top.where(F.col("item").isNotNull() & (F.col("count") * tasks > F.col("rows")))
+    return frequent.select(F.col("item").alias(key_col))
+
+
+def join_balanced(df: DataFrame, key_col: str, table: DataFrame) -> DataFrame:
+    """``df`` with the other columns of ``table``, which holds each key once; NULL where it lacks the key.
+
+    Rows with a frequent key get their values from a broadcast of those keys
+    alone. They and rows without a key then match nothing in the main join, so
+    they go to a task by their content and not by their key.
+    """
+    shared_dir(df.sparkSession)
+    values = [c for c in table.columns if c != key_col]
+    frequent = frequent_keys(df, key_col).checkpoint()
+    known = F.broadcast(frequent).join(table, key_col, "left").withColumn(_HOT, F.struct(*values)).select(key_col, _HOT).checkpoint()
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = [c.name for c in df.schema if "map" not in c.dataType.simpleString()]
+    anywhere = F.concat(F.lit("-"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in hashed], F.spark_partition_id()), F.lit(16 * tasks)))
+    out = df.join(F.broadcast(known), key_col, "left")
+    out = out.withColumn(_DEALT, F.when(F.col(key_col).isNull() | F.col(_HOT).isNotNull(), anywhere).otherwise(F.col(key_col)))
+    out = out.join(table.withColumnRenamed(key_col, _DEALT), _DEALT, "left")
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], *[F.coalesce(F.col(f"{_HOT}.{c}"), F.col(c)).alias(c) for c in values])
+
+
 def card_column_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct keys of the non-null cells of the card columns, as ``card_key``."""
     parts = [df.where(F.col(c).isNotNull()).select(card_key(F.col(c)).alias("card_key")) for c in cols]
@@ -106,16 +139,14 @@ def apply_card_tokens(
     if not cols:
         return df
     order = df.columns
-    table = bounded_broadcast(resolved.select(F.col("card_key").alias(_K), F.col("token").alias(_T)))
+    table = resolved.select(F.col("card_key").alias(_K), F.col("token").alias(_T))
+    small = table.count() <= MAX_BROADCAST_ROWS
     out = df
     for c in cols:
         use = _in_role(role_col, c) & F.col(c).isNotNull()
-        out = (
-            out.withColumn(_K, F.when(use, card_key(F.col(c))))
-            .join(table, _K, "left")
-            .withColumn(c, F.when(use, F.col(_T)).otherwise(F.col(c)))
-            .drop(_K, _T)
-        )
+        keyed = out.withColumn(_K, F.when(use, card_key(F.col(c))))
+        joined = keyed.join(F.broadcast(table), _K, "left") if small else join_balanced(keyed, _K, table)
+        out = joined.withColumn(c, F.when(use, F.col(_T)).otherwise(F.col(c))).drop(_K, _T)
     return out.select(*order)
 
 
@@ -181,9 +212,4 @@ def tokenize_table(
 def lookup_tokens(df: DataFrame, card_col: str, token_map: DataFrame) -> DataFrame:
     """Each row with its card, key and stored token (NULL on a miss). Rows never multiply."""
     best = usable_tokens(token_map).select(F.col(KEY).alias(_K), F.col(TOKEN).alias("token"))
-    return (
-        df.withColumn(_K, card_key(F.col(card_col)))
-        .join(best, _K, "left")
-        .withColumn("card_key", F.col(_K))
-        .drop(_K)
-    )
+    return join_balanced(df.withColumn(_K, card_key(F.col(card_col))), _K, best).withColumnRenamed(_K, "card_key")
