@@ -1,31 +1,41 @@
-"""The persisted number-to-token map, versioned on plain Parquet.
+"""The persisted number-to-token map, versioned on plain Parquet in key buckets.
 
 Layout under the store root::
 
-    v000001/                 a complete snapshot (written by compaction or a merge)
-    v000001.appends/a000001/ minted pairs appended on top of that snapshot
+    v000001/bucket_of_24=7/   a complete snapshot (written by compaction)
+    v000001.appends/a000001/  minted pairs appended on top of that version
+    v000002.part/bucket_of_24=7/
+                              buckets that a merge rewrote; the others stay as they are
 
 A version or append counts only once its ``_SUCCESS`` marker exists, which
-Spark's committer writes after the job commits. Readers take the newest
-complete snapshot plus its complete appends, so a writer never overwrites
-what a reader is reading. An optional *initial* table stands in as version
-zero until the first snapshot is written (for example a map maintained
-elsewhere). One writer at a time is assumed.
+Spark's committer writes after the job commits. Readers take each bucket from
+the newest complete version that holds it, plus the complete appends since the
+last snapshot, so a writer never overwrites what a reader is reading. An
+optional *initial* table stands in as version zero until the first snapshot is
+written (for example a map maintained elsewhere). One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.operators.token_map import KEY, TOKEN, dedup_token_map
+from cardveil.operators.token_map import KEY, TOKEN, dedup_token_map, new_mapping_rows, union_token_maps, valid_feed_pairs
+from cardveil.session import shared_dir
 from cardveil.sources.files import path_exists, subfolders
 
 COMPACT_FILES = 24
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6})(\.part)?$")
 _APPEND = re.compile(r"^a(\d{6})$")
+_BUCKET = re.compile(r"^bucket_of_(\d+)=(\d+)$")
+
+
+def bucket(count: int) -> Column:
+    """The bucket of a row's key, from 0."""
+    return F.pmod(F.xxhash64(KEY), F.lit(count)).cast("int")
 
 
 class TokenStore:
@@ -39,70 +49,109 @@ class TokenStore:
     def _complete(self, path: str) -> bool:
         return path_exists(self.spark, f"{path}/_SUCCESS")
 
-    def current_version(self) -> int:
-        """The newest complete snapshot number, 0 when there is none."""
-        found = [int(m.group(1)) for n in subfolders(self.spark, self.root) if (m := _VERSION.match(n))]
-        for v in sorted(found, reverse=True):
-            if self._complete(self._version_path(v)):
-                return v
-        return 0
+    def _versions(self) -> list[tuple[int, str]]:
+        """Number and path of the newest complete snapshot and of the merges since, oldest first."""
+        found = sorted((m for n in subfolders(self.spark, self.root) if (m := _VERSION.match(n))), key=lambda m: int(m.group(1)), reverse=True)
+        used = []
+        for m in found:
+            path = f"{self.root}/{m.group(0)}"
+            if self._complete(path):
+                used.append((int(m.group(1)), path))
+                if not m.group(2):
+                    break
+        return used[::-1]
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.root}/v{v:06d}"
+    def current_version(self) -> int:
+        """The newest complete version's number, 0 when there is none."""
+        return max((v for v, _ in self._versions()), default=0)
 
-    def _appends(self, v: int) -> list[str]:
-        folder = f"{self.root}/v{v:06d}.appends"
-        names = [n for n in subfolders(self.spark, folder) if _APPEND.match(n)]
-        return [f"{folder}/{n}" for n in sorted(names) if self._complete(f"{folder}/{n}")]
+    def _next_version(self) -> str:
+        # A version left half-written by a crash is passed over, never reused.
+        present = [int(m.group(1)) for n in subfolders(self.spark, self.root) if (m := _VERSION.match(n))]
+        return f"{self.root}/v{max([0, *present]) + 1:06d}"
+
+    def _appends(self) -> list[str]:
+        """Complete appends since the last snapshot, oldest first."""
+        since = min((v for v, _ in self._versions()), default=0)
+        folders = [f"v{v:06d}.appends" for v in range(since, self.current_version() + 1)]
+        present = subfolders(self.spark, self.root)
+        paths = [f"{self.root}/{f}/{n}" for f in folders if f in present for n in subfolders(self.spark, f"{self.root}/{f}") if _APPEND.match(n)]
+        return [path for path in paths if self._complete(path)]
+
+    def _buckets(self) -> tuple[int, dict[int, str]]:
+        """How many buckets the map is dealt into (0: not at all) and the newest folder of each."""
+        count, folders = 0, {}
+        for _, path in self._versions():
+            for m in filter(None, map(_BUCKET.match, subfolders(self.spark, path))):
+                count = int(m.group(1))
+                folders[int(m.group(2))] = f"{path}/{m.group(0)}"
+        return count, folders
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], f"{KEY} string, {TOKEN} string")
 
-    def _read(self, path: str) -> DataFrame:
-        df = self.spark.read.parquet(path)
+    def _read(self, paths: list[str]) -> DataFrame:
+        df = self.spark.read.parquet(*paths)
         return df.select(F.col(KEY).cast("string").alias(KEY), F.col(TOKEN).cast("string").alias(TOKEN))
 
-    def load(self) -> DataFrame:
-        """The map as stored (repeated rows kept); empty with both columns when nothing exists."""
-        v = self.current_version()
-        parts: list[DataFrame] = []
-        if v > 0:
-            parts.append(self._read(self._version_path(v)))
-        elif self.initial and path_exists(self.spark, self.initial):
-            parts.append(self._read(self.initial))
-        parts.extend(self._read(p) for p in self._appends(v))
-        if not parts:
-            return self._empty()
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def load(self, buckets: list[int] | None = None) -> DataFrame:
+        """The map as stored (repeated rows kept); empty with both columns when nothing exists.
+
+        ``buckets`` limits it to those buckets, whose files alone are read.
+        """
+        count, folders = self._buckets()
+        versions = self._versions()
+        if folders:
+            paths = [folder for b, folder in sorted(folders.items()) if buckets is None or b in buckets]
+        elif versions:
+            paths = [versions[0][1]]
+        else:
+            paths = [self.initial] if self.initial and path_exists(self.spark, self.initial) else []
+        out = self._empty()
+        for path in (paths, self._appends()):
+            if path:
+                out = out.unionByName(self._read(path))
+        return out if buckets is None or not count else out.where(bucket(count).isin(buckets))
 
     def append(self, pairs: DataFrame) -> str:
         """Persist new pairs on top of the current version and return their folder."""
-        v = self.current_version()
-        folder = f"{self.root}/v{v:06d}.appends"
+        folder = f"{self.root}/v{self.current_version():06d}.appends"
         taken = [int(m.group(1)) for n in subfolders(self.spark, folder) if (m := _APPEND.match(n))]
         path = f"{folder}/a{(max(taken) if taken else 0) + 1:06d}"
         pairs.select(F.col(KEY).cast("string"), F.col(TOKEN).cast("string")).write.mode("errorifexists").parquet(path)
         return path
 
+    def _write(self, table: DataFrame, path: str, count: int, files: int) -> str:
+        name = f"bucket_of_{count}"
+        dealt = table.select(KEY, TOKEN, bucket(count).alias(name)).repartitionByRange(files, name)
+        dealt.write.mode("errorifexists").partitionBy(name).parquet(path)
+        return path
+
     def write_version(self, table: DataFrame, files: int = COMPACT_FILES) -> str:
-        """Write ``table`` as the next snapshot, ``files`` files placed by key.
+        """Write ``table`` as the next snapshot in ``files`` buckets, a file each.
 
         The new snapshot becomes current only when its write has committed.
         The version being read stays untouched.
         """
-        # A version left half-written by a crash is passed over, never reused.
-        present = [int(m.group(1)) for n in subfolders(self.spark, self.root) if (m := _VERSION.match(n))]
-        path = self._version_path(max([self.current_version(), *present]) + 1)
-        (
-            table.select(KEY, TOKEN)
-            .repartition(files, F.col(KEY))
-            .write.mode("errorifexists")
-            .parquet(path)
-        )
-        return path
+        return self._write(table, self._next_version(), files, files)
+
+    def merge(self, feed: DataFrame) -> str | None:
+        """Insert-only merge of supplied pairs; only buckets that get a new key are rewritten.
+
+        Returns the new version's folder, or None when the feed holds no new
+        key. A map that is not in buckets yet is written whole.
+        """
+        count, folders = self._buckets()
+        if not count:
+            return self.write_version(union_token_maps(dedup_token_map(self.load()), new_mapping_rows(feed, self.load())))
+        shared_dir(self.spark)
+        asked = [r[0] for r in valid_feed_pairs(feed).select(bucket(count)).distinct().collect()]
+        new = new_mapping_rows(feed, self.load(asked)).checkpoint()
+        touched = [r[0] for r in new.select(bucket(count)).distinct().collect()]
+        if not touched:
+            return None
+        merged = union_token_maps(dedup_token_map(self.load(touched)), new)
+        return self._write(merged, f"{self._next_version()}.part", count, len(touched))
 
     def compact(self, files: int = COMPACT_FILES) -> str:
         """Rewrite the deduplicated map into ``files`` files as a new version."""
