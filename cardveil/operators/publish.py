@@ -1,12 +1,12 @@
 """Writing protected deliveries, publishing them to the lake and checking copies.
 
-Deliveries are staged once as a Parquet table partitioned by delivery; each
-delivery's own folder is then written from that stage with partition pruning,
-so every delivery folder is committed by Spark's own committer (with
-``_SUCCESS``) while the data is read only once overall. A new delivery is
-written beside its destination and moved there when complete, so a run that
-stops never leaves half a delivery in place. Folder writes run concurrently
-from a small thread pool on the driver.
+Deliveries are staged once as a Parquet table partitioned by delivery. Where the
+stage and the lake share a store that renames folders cheaply, a delivery's
+folder is moved from the stage to its destination. Otherwise, and to replace a
+folder, it is written from the stage with partition pruning, beside its
+destination, and moved there when complete. Either way a run that stops never
+leaves half a delivery in place. Folders are handled concurrently from a small
+thread pool on the driver.
 """
 
 from __future__ import annotations
@@ -15,19 +15,24 @@ import re
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.sources.files import decoded, move_folder, path_exists, write_text_file
+from cardveil.sources.files import decoded, move_folder, path_exists, subfolders, write_text_file
 
 # Concurrent folder writes; each is an independent Spark job.
 PUBLISH_THREADS = 8
 
 
 def stage_by_delivery(df: DataFrame, path: str, delivery_col: str = "delivery") -> DataFrame:
-    """Write ``df`` once, partitioned by delivery, and return it read back."""
-    df.write.mode("errorifexists").partitionBy(delivery_col).parquet(path)
+    """Write ``df`` once, partitioned by delivery, and return it read back.
+
+    Rows are brought together by delivery first: a small delivery is one file,
+    a large one is split by size, however many tasks the rows came from.
+    """
+    df.hint("rebalance", F.col(delivery_col)).write.mode("errorifexists").partitionBy(delivery_col).parquet(path)
     return read_stage(df.sparkSession, path, df.schema, delivery_col)
 
 
@@ -79,11 +84,36 @@ def write_delivery_folders(
         return dict(pool.map(one, items))
 
 
-def read_delivery_folders(spark: SparkSession, root: str, schema, delivery_col: str = "delivery") -> DataFrame:
-    """All delivery folders under ``root``, with the delivery restored from the folder name."""
+def move_staged_folders(spark: SparkSession, stage_path: str, targets: Iterable[tuple[str, str]]) -> dict[str, str | None]:
+    """Move each ``(delivery, folder)`` out of the stage; returns delivery -> error text or None.
+
+    A folder that exists is refused. The stage no longer holds what was moved.
+    """
+    staged = {unquote(name.partition("=")[2]): name for name in subfolders(spark, stage_path)}
+
+    def one(item: tuple[str, str]) -> tuple[str, str | None]:
+        delivery, folder = item
+        try:
+            source = f"{stage_path}/{staged[delivery]}"
+            write_text_file(spark, f"{source}/_SUCCESS", "", overwrite=True)
+            move_folder(spark, source, folder)
+            return delivery, None
+        except Exception as exc:
+            return delivery, error_text(exc)
+
+    items = list(targets)
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        return dict(pool.map(one, items))
+
+
+def read_delivery_folders(spark: SparkSession, folders: str | list[str], schema, delivery_col: str = "delivery") -> DataFrame:
+    """The given delivery folders, or all under one root, with the delivery restored from the folder name."""
+    paths = [f"{folders.rstrip('/')}/*/"] if isinstance(folders, str) else folders
+    if not paths:
+        return spark.createDataFrame([], schema)
     data_cols = [f for f in schema.fields if f.name != delivery_col]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    df = spark.read.schema(ddl).parquet(f"{root.rstrip('/')}/*/")
+    df = spark.read.schema(ddl).parquet(*paths)
     folder = decoded(F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)/[^/]+$", 1))
     return df.select(F.concat(folder, F.lit(".csv")).alias(delivery_col), *[F.col(f"`{f.name}`") for f in data_cols])
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions import names as N
@@ -27,11 +27,17 @@ from cardveil.functions.cards import card_key, overlong, valid_candidate_keys
 from cardveil.operators.leaks import scan_for_leaks
 from cardveil.operators.minting import check_minted, mint_tokens, mint_tokens_batched
 from cardveil.operators.policy import CC, CONTAINER, DELIMITER, POLICY_FOUND, TABLE, TEXT, policy_rows, with_policy
-from cardveil.operators.publish import stage_by_delivery, write_delivery_folders, write_marker
+from cardveil.operators.publish import (
+    move_staged_folders,
+    read_delivery_folders,
+    stage_by_delivery,
+    write_delivery_folders,
+    write_marker,
+)
 from cardveil.operators.token_map import KEY, TOKEN, new_mapping_rows, validate_token_map
 from cardveil.operators.tokenize import apply_card_tokens, apply_text_tokens, lookup_stored
 from cardveil.session import shared_dir
-from cardveil.sources.files import read_delivery
+from cardveil.sources.files import can_move, read_delivery
 from cardveil.sources.ledger import append_events
 from cardveil.sources.token_store import TokenStore
 
@@ -47,7 +53,7 @@ class ProtectRun:
     outcomes: DataFrame
     """One row per delivery: ``delivery, table_name, destination, status, reason, row_count``."""
     accepted: DataFrame
-    """Protected rows of the accepted deliveries (``delivery`` plus the data columns)."""
+    """Protected rows of the accepted deliveries (``delivery`` plus the data columns), read from the lake if they were moved there."""
     minted: DataFrame
     """Pairs minted and appended to the map by this run (``card_key, token``)."""
     delivery_keys: DataFrame
@@ -79,6 +85,11 @@ def delivery_keys(tagged: DataFrame, card_cols: list[str], text_cols: list[str])
     return out.distinct()
 
 
+def delivery_mark() -> Column:
+    """A number for the row's delivery; equal sums of it mean equal row counts of every delivery."""
+    return F.xxhash64("delivery").cast("decimal(38,0)")
+
+
 def delivery_facts(tagged: DataFrame, data_cols: list[str]) -> DataFrame:
     """Per delivery: table, container, destination, whether a policy exists, rows, over-long card cells."""
     over = F.lit(False)
@@ -90,6 +101,7 @@ def delivery_facts(tagged: DataFrame, data_cols: list[str]) -> DataFrame:
         F.first(POLICY_FOUND).alias("has_policy"),
         F.count(F.lit(1)).alias("rows_in"),
         F.max(over).alias("overlong"),
+        F.first(delivery_mark()).alias("mark"),
     )
     name = F.col("delivery")
     return facts.withColumn(
@@ -178,13 +190,19 @@ def protect_deliveries(
     protected = apply_card_tokens(work, card_cols, resolved, role_col=CC)
     protected = apply_text_tokens(protected, text_cols, resolved, role_col=TEXT)
     stage_path = f"{work_dir}/stage"
-    staged = stage_by_delivery(protected.select("delivery", *data_cols), stage_path)
-
-    rows_out = {r["delivery"]: r["count"] for r in staged.groupBy("delivery").count().collect()}
+    counted = Observation()
+    protected = protected.select("delivery", *data_cols)
+    protected = protected.observe(counted, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(delivery_mark()), F.lit(0)).alias("marks"))
+    staged = stage_by_delivery(protected, stage_path)
+
+    # The write counts its rows; only a difference needs a look at each delivery.
+    rows_out = {d: facts[d]["rows_in"] for d in runnable}
+    marks = sum(n * int(facts[d]["mark"]) for d, n in rows_out.items())
+    if runnable and (counted.get["rows"], int(counted.get["marks"])) != (sum(rows_out.values()), marks):
+        rows_out = {r["delivery"]: r["count"] for r in staged.groupBy("delivery").count().collect()}
     findings_path = f"{work_dir}/findings"
-    scan_for_leaks(staged, policies, reloaded).write.mode("errorifexists").partitionBy("delivery").parquet(
-        findings_path
-    )
+    findings = scan_for_leaks(staged, policies, reloaded).hint("rebalance", F.col("delivery"))
+    findings.write.mode("errorifexists").partitionBy("delivery").parquet(findings_path)
     leaking = {
         r["delivery"]
         for r in spark.read.schema("column_name string, ordinal int, masked string, delivery string")
@@ -201,9 +219,10 @@ def protect_deliveries(
 
     accepted = [d for d in runnable if reasons[d] is None]
     warnings: dict[str, str] = {}
+    move = bool(lake_root) and publish_mode != "overwrite" and can_move(spark, stage_path, lake_root)
     if lake_root and accepted:
         targets = [(d, f"{lake_root.rstrip('/')}/{facts[d]['destination']}") for d in accepted]
-        errors = write_delivery_folders(staged, targets, publish_mode)
+        errors = move_staged_folders(spark, stage_path, targets) if move else write_delivery_folders(staged, targets, publish_mode)
         for d, err in errors.items():
             if err is not None:
                 reasons[d] = "publish failed"
@@ -227,9 +246,13 @@ def protect_deliveries(
     outcomes = spark.createDataFrame(outcome_rows, OUTCOME_SCHEMA)
     if ledger_path:
         append_events(outcomes.drop("destination"), ledger_path)
+    if move:
+        published = read_delivery_folders(spark, [f"{lake_root.rstrip('/')}/{facts[d]['destination']}" for d in accepted], staged.schema)
+    else:
+        published = staged.where(F.col("delivery").isin(accepted))
     return ProtectRun(
         outcomes=outcomes,
-        accepted=staged.where(F.col("delivery").isin(accepted)),
+        accepted=published,
         minted=minted,
         delivery_keys=keys,
         findings_path=findings_path,

@@ -104,6 +104,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Stores in which renaming a folder costs the same whatever it holds.
+CHEAP_RENAME = {"file", "hdfs", "viewfs", "abfs", "abfss"}
+
+
+def can_move(spark: SparkSession, source: str, target: str) -> bool:
+    """Whether a folder can be renamed from one path to the other without copying its files."""
+    one, other = (_fs(spark, path)[0].getUri() for path in (source, target))
+    return one.equals(other) and one.getScheme() in CHEAP_RENAME
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     fs, from_path = _fs(spark, source)

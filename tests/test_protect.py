@@ -5,6 +5,10 @@ Card numbers are public test numbers; tokens and names are made up for the tests
 
 import os
 
+import pytest
+
+from cardveil.operators.publish import stage_by_delivery
+from cardveil.plans import protect
 from cardveil.plans.protect import protect_deliveries
 from cardveil.sources.token_store import TokenStore
 
@@ -91,3 +95,36 @@ def test_publish_refuses_existing_folder(spark, tmp_path):
     assert first.outcomes.first()["status"] == "processed"
     assert second.outcomes.first()["reason"] == "publish failed"
     assert spark.read.parquet(f"{lake}/lake1/t_a/2024/09/t_a_1_20240930").count() == 1
+
+
+def test_each_delivery_is_one_staged_file_whatever_the_tasks(spark, tmp_path):
+    rows = [(f"t_a_{d}_20240930.csv", "4111111111111111", None, None, None) for d in range(6) for _ in range(40)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(20)
+    stage_by_delivery(df, str(tmp_path / "stage"))
+    assert len(list((tmp_path / "stage").glob("*/part-*"))) == 6
+
+
+def test_a_lost_row_refuses_its_delivery_alone(spark, tmp_path, monkeypatch):
+    rows = [(f"t_a_{d}_20240930.csv", "4111111111111111", None, None, None) for d in (1, 1, 2, 2)]
+    whole = protect.apply_card_tokens
+    monkeypatch.setattr(protect, "apply_card_tokens", lambda *args, **kwargs: swap(whole(*args, **kwargs)))
+
+    def swap(df):
+        """A row of the first delivery turns up in the second, so the total is right."""
+        one = df.where("delivery like 't_a_1%'").limit(1)
+        return df.exceptAll(one).unionByName(df.where("delivery like 't_a_2%'").limit(1))
+
+    _, outcomes, _ = run(spark, tmp_path, rows)
+    assert {r["reason"] for r in outcomes.values()} == {"row count changed"}
+
+
+@pytest.mark.parametrize("movable", [True, False])
+def test_deliveries_are_published_by_moving_or_by_writing(spark, tmp_path, monkeypatch, movable):
+    monkeypatch.setattr(protect, "can_move", lambda *paths: movable)
+    rows = [("t_a_1_20240930.csv", "4111111111111111", "n", None, None), ("t_a_2_20240930.csv", None, None, None, None)]
+    result, outcomes, _ = run(spark, tmp_path, rows)
+    assert {r["status"] for r in outcomes.values()} == {"processed"}
+    assert {(r["delivery"], r["note"]) for r in result.accepted.collect()} == {(rows[0][0], "n"), (rows[1][0], None)}
+    for name in ("t_a_1_20240930", "t_a_2_20240930"):
+        assert (tmp_path / "lake/lake1/t_a/2024/09" / name / "_SUCCESS").exists()
+    assert (tmp_path / "work/stage").exists() and len(list((tmp_path / "work/stage").glob("delivery=*"))) == (0 if movable else 2)
