@@ -21,14 +21,21 @@ from __future__ import annotations
 import hashlib
 import hmac
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions.cards import trimmed
 from cardveil.session import ship_package, shared_dir
+from cardveil.sources.files import path_exists
+from cardveil.sources.objects import open_store
 
 # Session setting holding the token secret as hex (16, 24 or 32 bytes).
 SECRET_CONF = "spark.cardveil.tokenSecret"
@@ -203,6 +210,7 @@ def mint_tokens_batched(
     token_col: str = "token",
     batch_size: int = 100_000,
     allow_missing: bool = False,
+    answers: str | None = None,
 ) -> DataFrame:
     """Tokens from a caller-supplied batch encoder, called on the executors.
 
@@ -212,12 +220,41 @@ def mint_tokens_batched(
     in place. With ``allow_missing`` a missing or empty answer becomes NULL
     instead, for callers that can do without some keys. The encoder must be
     picklable.
+
+    With ``answers``, a folder on shared storage, each batch is kept there as
+    soon as it is answered. A repeated task, and a later call with the same
+    folder, takes from it what it holds and asks only for the rest. The folder
+    holds raw keys and needs the same protection as the token map.
     """
     schema = f"{key_col} string, {token_col} string"
-    ship_package(keys.sparkSession)
+    spark = keys.sparkSession
+    ship_package(spark)
+    keys = keys.select(key_col)
+    known = None
+    if answers and path_exists(spark, answers):
+        stored = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(answers)
+        known = stored.groupBy(key_col).agg(F.min(token_col).alias(token_col)).join(keys, key_col, "left_semi")
+        keys = keys.join(stored, key_col, "left_anti")
+    folder = f"{answers.rstrip('/')}/{uuid.uuid4().hex}" if answers else None
+
+    def kept(task: int) -> pd.DataFrame:
+        """What an earlier attempt at this task was answered."""
+        store, path = open_store(folder)
+        found = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        tables = [pq.read_table(f.path, filesystem=store).to_pandas() for f in found if f.base_name.startswith(f"{task}-")]
+        return pd.concat([pd.DataFrame({key_col: [], token_col: []}, dtype=object), *tables])
+
+    def keep(task: int, answered: pd.DataFrame) -> None:
+        store, path = open_store(folder)
+        store.create_dir(path)
+        name = uuid.uuid4().hex
+        pq.write_table(pa.Table.from_pandas(answered, preserve_index=False), f"{path}/.{name}", filesystem=store)
+        store.move(f"{path}/.{name}", f"{path}/{task}-{name}.parquet")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: list[str] = []
+        task = TaskContext.get().partitionId()
+        earlier = kept(task) if folder else None
 
         def flush(values: list[str]) -> pd.DataFrame:
             tokens = list(encoder(values))
@@ -226,9 +263,15 @@ def mint_tokens_batched(
             tokens = [None if t is None or str(t).strip() == "" else str(t) for t in tokens]
             if None in tokens and not allow_missing:
                 raise RuntimeError("encoder returned a missing or empty token")
-            return pd.DataFrame({key_col: values, token_col: pd.Series(tokens, dtype=object)})
+            answered = pd.DataFrame({key_col: values, token_col: pd.Series(tokens, dtype=object)})
+            if folder and not answered[token_col].isna().all():
+                keep(task, answered.dropna())
+            return answered
 
         for pdf in batches:
+            if earlier is not None and len(earlier):
+                yield earlier[earlier[key_col].isin(pdf[key_col])]
+                pdf = pdf[~pdf[key_col].isin(earlier[key_col])]
             pending.extend(pdf[key_col].tolist())
             while len(pending) >= batch_size:
                 yield flush(pending[:batch_size])
@@ -236,7 +279,8 @@ def mint_tokens_batched(
         if pending:
             yield flush(pending)
 
-    return keys.select(key_col).mapInPandas(encode, schema)
+    asked = keys.mapInPandas(encode, schema)
+    return asked if known is None else asked.unionByName(known)
 
 
 class KeyedDigestEncoder:

@@ -133,7 +133,8 @@ def protect_deliveries(
     Keys without a stored token get one from ``supplied`` pairs first, then from
     ``service``, which takes a list of keys and returns their tokens, or without
     a service by FF1 under ``secret``. A delivery with a key that the service
-    does not answer is refused.
+    does not answer is refused. Answers are kept beside the token map, so a run
+    repeated after a failure asks only for what is missing.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -169,7 +170,7 @@ def protect_deliveries(
     looked = lookup_stored(needed, stored).checkpoint()
     unmapped = looked.where(F.col("token").isNull()).select("card_key")
     if service:
-        answers = mint_tokens_batched(unmapped, service, allow_missing=True).checkpoint()
+        answers = mint_tokens_batched(unmapped, service, allow_missing=True, answers=f"{store.root}/answers").checkpoint()
         minted = answers.where(F.col("token").isNotNull())
         unserved = keys.join(answers.where(F.col("token").isNull()), "card_key", "left_semi")
         for r in unserved.select("delivery").distinct().collect():

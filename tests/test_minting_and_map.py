@@ -94,3 +94,31 @@ def test_store_versions_never_overwrite(spark, tmp_path):
     assert dedup_token_map(store.load()).count() == 2
     v2 = store.compact(files=4)
     assert spark.read.parquet(v1).count() == 1 and spark.read.parquet(v2).count() == 2
+
+
+def test_answered_batches_are_not_asked_for_again(spark, tmp_path):
+    """A service that breaks down on its third batch; the same table evaluated again stands for a repeated task."""
+    log, broken = tmp_path / "log", tmp_path / "broken"
+    broken.touch()
+
+    def service(keys):
+        if broken.exists() and log.exists() and len(log.read_text().split()) >= 20:
+            raise RuntimeError("out of order")
+        with log.open("a") as out:
+            out.write("".join(f"{k}\n" for k in keys))
+        return [None if k == "7" else f"t{k}" for k in keys]
+
+    def ask(last):
+        keys = spark.range(last).coalesce(1).selectExpr("string(id) AS card_key")
+        return mint_tokens_batched(keys, service, batch_size=10, allow_missing=True, answers=str(tmp_path / "answers"))
+
+    want = {str(i): None if i == 7 else f"t{i}" for i in range(45)}
+    first = ask(45)
+    with pytest.raises(Exception, match="out of order"):
+        first.collect()
+    broken.unlink()
+    assert dict(map(tuple, first.collect())) == want
+    asked = log.read_text().split()
+    assert sorted(asked) == sorted([*want, "7"])  # only the key without an answer comes up twice
+    assert dict(map(tuple, ask(47).collect())) == want | {"45": "t45", "46": "t46"}
+    assert sorted(log.read_text().split()[len(asked):]) == ["45", "46", "7"]
