@@ -58,6 +58,8 @@ class ProtectRun:
     """Pairs minted and appended to the map by this run (``card_key, token``)."""
     delivery_keys: DataFrame
     """Distinct ``(delivery, card_key)`` the run needed."""
+    tokens: DataFrame
+    """The token that the run used for each key (``card_key, token``)."""
     findings_path: str
     stage_path: str
 
@@ -182,7 +184,12 @@ def protect_deliveries(
         minted = mint_tokens(unmapped, secret, reserved=stored.select(TOKEN))
     check_minted(minted)
     if not minted.isEmpty():
-        store.append(minted.select(F.col("card_key").alias(KEY), F.col("token").alias(TOKEN)))
+
+        def again(taken: DataFrame, reserved: DataFrame) -> DataFrame:
+            return mint_tokens(taken, secret, key_col=KEY, token_col=TOKEN, reserved=reserved)
+
+        added = store.settle(minted.select(F.col("card_key").alias(KEY), F.col("token").alias(TOKEN)), None if service else again)
+        minted = added.select(F.col(KEY).alias("card_key"), F.col(TOKEN).alias("token"))
     reloaded = store.load()
     resolved = lookup_stored(needed, reloaded).checkpoint()
     if not resolved.where(F.col("token").isNull()).isEmpty():
@@ -256,6 +263,7 @@ def protect_deliveries(
         accepted=published,
         minted=minted,
         delivery_keys=keys,
+        tokens=resolved,
         findings_path=findings_path,
         stage_path=stage_path,
     )

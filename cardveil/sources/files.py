@@ -9,10 +9,12 @@ zero-length files.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 from functools import reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,27 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def create_exclusively(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists already, also when two callers try at once."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if fs.getUri().getScheme() == "file":
+        return bool(spark.sparkContext._jvm.java.io.File(hpath.toUri().getPath()).createNewFile())
+    try:
+        fs.create(hpath, False).close()
+        return True
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+
+
+def file_age(spark: SparkSession, path: str) -> float:
+    """Seconds since the file or folder was last changed."""
+    fs, hpath = _fs(spark, path)
+    return time.time() - fs.getFileStatus(hpath).getModificationTime() / 1000
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, folder)

@@ -12,22 +12,26 @@ Spark's committer writes after the job commits. Readers take each bucket from
 the newest complete version that holds it, plus the complete appends since the
 last snapshot, so a writer never overwrites what a reader is reading. An
 optional *initial* table stands in as version zero until the first snapshot is
-written (for example a map maintained elsewhere). One writer at a time is
-assumed.
+written (for example a map maintained elsewhere). Several runs may append at the
+same time (see :meth:`TokenStore.settle`); merges and compactions run alone.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.operators.token_map import KEY, TOKEN, dedup_token_map, new_mapping_rows, union_token_maps, valid_feed_pairs
 from cardveil.session import shared_dir
-from cardveil.sources.files import path_exists, subfolders
+from cardveil.sources.files import create_exclusively, file_age, move_folder, path_exists, subfolders, write_text_file
 
 COMPACT_FILES = 24
+PATIENCE = 1800  # seconds after which an append that was begun counts as given up
 _VERSION = re.compile(r"^v(\d{6})(\.part)?$")
 _APPEND = re.compile(r"^a(\d{6})$")
 _BUCKET = re.compile(r"^bucket_of_(\d+)=(\d+)$")
@@ -113,14 +117,59 @@ class TokenStore:
                 out = out.unionByName(self._read(path))
         return out if buckets is None or not count else out.where(bucket(count).isin(buckets))
 
-    def append(self, pairs: DataFrame) -> str:
-        """Persist new pairs on top of the current version and return their folder."""
+    def _ticket(self) -> str:
+        """The path of the next append, which no other writer gets."""
         folder = f"{self.root}/v{self.current_version():06d}.appends"
-        taken = [int(m.group(1)) for n in subfolders(self.spark, folder) if (m := _APPEND.match(n))]
-        path = f"{folder}/a{(max(taken) if taken else 0) + 1:06d}"
-        pairs.select(F.col(KEY).cast("string"), F.col(TOKEN).cast("string")).write.mode("errorifexists").parquet(path)
+        number = max([0, *(int(m.group(1)) for n in subfolders(self.spark, folder) if (m := _APPEND.match(n)))]) + 1
+        while not create_exclusively(self.spark, f"{folder}/a{number:06d}.taken"):
+            number += 1
+        return f"{folder}/a{number:06d}"
+
+    def _await_earlier(self, path: str) -> None:
+        """Wait for the appends with lower numbers; one that takes longer than ``PATIENCE`` is barred."""
+        folder, _, name = path.rpartition("/")
+        for number in range(1, int(name[1:])):
+            earlier = f"{folder}/a{number:06d}"
+            while not path_exists(self.spark, earlier):
+                if not path_exists(self.spark, f"{earlier}.taken"):
+                    break
+                if file_age(self.spark, f"{earlier}.taken") > PATIENCE:
+                    write_text_file(self.spark, f"{earlier}/_BARRED", "")
+                    break
+                time.sleep(0.2)
+
+    def _put(self, pairs: DataFrame, path: str) -> str:
+        aside = f"{path}.{uuid.uuid4().hex}"
+        pairs.select(F.col(KEY).cast("string"), F.col(TOKEN).cast("string")).write.parquet(aside)
+        move_folder(self.spark, aside, path)
         return path
 
+    def append(self, pairs: DataFrame) -> str:
+        """Persist new pairs on top of the current version and return their folder."""
+        return self._put(pairs, self._ticket())
+
+    def settle(self, pairs: DataFrame, mint: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Append ``pairs`` while others may do the same, and return those that were added.
+
+        Writers take turns. Each looks again at what is stored by then: a key
+        that has a token meanwhile keeps it, and one whose own token is taken
+        meanwhile gets another from ``mint`` (keys as ``ctrt_nmb``, reserved
+        tokens). So a key never gets a second token, and callers must read the
+        map again before they use one.
+        """
+        shared_dir(self.spark)
+        path = self._ticket()
+        self._await_earlier(path)
+        stored = self.load()
+        pairs = pairs.select(KEY, TOKEN).join(stored.select(KEY), KEY, "left_anti")
+        if mint:
+            pairs = pairs.checkpoint()
+            taken = pairs.join(stored.select(TOKEN), TOKEN, "left_semi").select(KEY)
+            if not taken.isEmpty():
+                free = pairs.join(taken, KEY, "left_anti")
+                pairs = free.unionByName(mint(taken, union_token_maps(stored, free).select(TOKEN)).select(KEY, TOKEN))
+        return self._read([self._put(pairs, path)])
+
     def _write(self, table: DataFrame, path: str, count: int, files: int) -> str:
         name = f"bucket_of_{count}"
         dealt = table.select(KEY, TOKEN, bucket(count).alias(name)).repartitionByRange(files, name)

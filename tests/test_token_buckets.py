@@ -1,10 +1,12 @@
 """The token map in key buckets, with made-up keys and tokens."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardveil.sources import token_store
 from cardveil.sources.token_store import TokenStore
 from cardveil.streaming.ingest import FEED_SCHEMA, stream_mapping_feeds
 
@@ -81,3 +83,34 @@ def test_an_arrival_in_several_files_is_merged_whole(spark, tmp_path, runs):
         found = stream_mapping_feeds(spark, str(tmp_path / "in"), store, str(tmp_path / "checkpoint"), str(tmp_path / "quarantine"))
         assert as_dict(found) == {"1" * 16: "a", "2" * 16: "c", "3" * 16: "d"}
         assert [r["ctrt_nmb"] for r in spark.read.schema(FEED_SCHEMA).parquet(str(tmp_path / "quarantine")).collect()] == ["x"]
+
+
+def test_writers_at_the_same_time_leave_one_token_for_each_key(spark, tmp_path):
+    """Six writers know the same keys under tokens of their own; two of them also use one token for different keys."""
+    root = str(tmp_path / "map")
+    spares = iter(range(100))
+
+    def mint(keys, reserved):
+        spare = f"spare{next(spares)}"
+        return keys.select("ctrt_nmb", F.concat(F.lit(spare), "ctrt_nmb").alias("contract_uid"))
+
+    def write(i):
+        rows = [(f"k{n}", f"w{i}-{n}") for n in range(5)] + [(f"own{i}", "same")]
+        return TokenStore(spark, root).settle(spark.createDataFrame(rows, PAIR), mint).collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        added = list(pool.map(write, range(6)))
+    held = TokenStore(spark, root).load().collect()
+    assert sorted(held) == sorted(row for rows in added for row in rows)
+    assert sorted(r["ctrt_nmb"] for r in held) == sorted([f"k{n}" for n in range(5)] + [f"own{i}" for i in range(6)])
+    assert len({r["contract_uid"] for r in held}) == len(held)
+
+
+def test_a_writer_that_gave_up_does_not_block_the_next(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "PATIENCE", 0)
+    store = TokenStore(spark, str(tmp_path / "map"))
+    late = store._ticket()
+    store.settle(spark.createDataFrame([("a", "1")], PAIR))
+    with pytest.raises(FileExistsError):
+        store._put(spark.createDataFrame([("a", "2")], PAIR), late)
+    assert as_dict(store.load()) == {"a": "1"}
