@@ -214,3 +214,23 @@ SELECT CASE WHEN d IS NOT NULL THEN tn END AS table_name, strftime(d, '%Y') AS y
        count(DISTINCT delivery) AS deliveries, count(*) AS row_count
 FROM p GROUP BY ALL
 """
+
+
+def processing_times_by_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Durations of delivery runs per table and outcome, over the current ledger and its archive."""
+    return L.processing_times(union_all([table(spark, folder, t) for t in ("ingest_ledger", "ledger_archive")]))
+
+
+PROCESSING_TIMES_SQL = """
+WITH raw AS (SELECT * FROM ingest_ledger UNION ALL BY NAME SELECT * FROM ledger_archive),
+chosen AS (SELECT delivery, seq, arg_max(status, (logged_at, status)) AS status FROM raw GROUP BY ALL),
+events AS (SELECT c.delivery, c.seq, c.status, min(r.logged_at) AS began
+           FROM chosen c JOIN raw r USING (delivery, seq, status) GROUP BY ALL),
+runs AS (SELECT delivery, status, began, lead(status) OVER w AS outcome, lead(began) OVER w AS ended
+         FROM events WINDOW w AS (PARTITION BY delivery ORDER BY seq)),
+timed AS (SELECT regexp_replace(delivery, '((_[0-9]+)?_[0-9]{8})?\\.csv$', '') AS table_name, outcome,
+                 greatest(0, epoch_us(ended) - epoch_us(began)) / 1e6 AS s
+          FROM runs WHERE status = 'processing' AND outcome IN ('processed', 'failed'))
+SELECT table_name, outcome, count(*) AS runs, quantile_disc(s, 0.5) AS median_s, quantile_disc(s, 0.95) AS p95_s, max(s) AS max_s
+FROM timed GROUP BY ALL
+"""

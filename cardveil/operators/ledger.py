@@ -92,3 +92,23 @@ def audit_backlog(
     stale = files.where((name.endswith(".filepart") | name.endswith(".tmp")) & is_stale(F.col("mtime"), now, seconds))
     stale = stale.select(F.lit("stale_partial").alias("issue"), F.col("path").alias("item"))
     return failed_present.unionByName(vanished).unionByName(stale).distinct()
+
+
+def processing_times(ledger: DataFrame) -> DataFrame:
+    """How long delivery runs take, per table and outcome: number, median, 95th percentile and longest.
+
+    A run lasts from a ``processing`` event to the outcome that follows it.
+    Rows with one ``seq`` are one event: the latest status counts, from the
+    first time it was logged. Clocks out of order give 0 seconds.
+    """
+    logged = ledger.groupBy("delivery", "seq", "status").agg(F.min("logged_at").alias("at"), F.max("logged_at").alias("last"))
+    events = logged.groupBy("delivery", "seq").agg(F.max_by(F.struct("status", "at"), F.struct("last", "status")).alias("e"))
+    following = F.lead("e").over(Window.partitionBy("delivery").orderBy("seq"))
+    runs = events.withColumn("end", following).where((F.col("e.status") == "processing") & F.col("end.status").isin("processed", "failed"))
+    seconds = F.greatest(F.lit(0), F.unix_micros("end.at") - F.unix_micros("e.at")) / 1e6
+    table = F.regexp_replace("delivery", r"(?:(?:_[0-9]+)?_[0-9]{8})?\.csv$", "")
+    runs = runs.select(table.alias("table_name"), F.col("end.status").alias("outcome"), seconds.alias("seconds"))
+    share = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY seconds)")
+    return runs.groupBy("table_name", "outcome").agg(
+        F.count(F.lit(1)).alias("runs"), share(0.5).alias("median_s"), share(0.95).alias("p95_s"), F.max("seconds").alias("max_s")
+    )

@@ -10,7 +10,6 @@ its policy's arrays; operators then decide per row with ``array_contains``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +29,6 @@ DELIMITER = "__cv_delim"
 POLICY_COLUMNS = (TABLE, CC, TEXT, SKIP, CONTAINER, POLICY_FOUND)
 
 
-@dataclass(frozen=True)
-class Policy:
-    """One table's policy as plain Python values."""
-
-    table_name: str
-    container: str | None = None
-    cc_columns: tuple[str, ...] = ()
-    free_text_columns: tuple[str, ...] = ()
-    skip_check_columns: tuple[str, ...] = ()
-    delimiter: str = ","
-
-
 def policy_rows(policies: DataFrame) -> DataFrame:
     """The policy table with NULL arrays read as empty and its size checked for broadcasting."""
     empty = F.array().cast("array<string>")
@@ -74,33 +61,6 @@ def with_policy(df: DataFrame, policies: DataFrame, delivery_col: str = "deliver
     )
 
 
-def role_columns(policies: DataFrame, tables: Sequence[str], field: str) -> list[str]:
-    """Union of one role's column names over the given tables' policies (a small config read)."""
-    rows = policies.where(F.col("table_name").isin(list(tables))).select(field).collect()
-    out: list[str] = []
-    for r in rows:
-        for c in r[0] or []:
-            if c not in out:
-                out.append(c)
-    return out
-
-
-def load_policy(policies: DataFrame, table: str) -> Policy | None:
-    """One table's policy, or None when the table has none."""
-    rows = policies.where(F.col("table_name") == table).limit(1).collect()
-    if not rows:
-        return None
-    r = rows[0].asDict()
-    return Policy(
-        table_name=r["table_name"],
-        container=r.get("container"),
-        cc_columns=tuple(r.get("cc_columns") or ()),
-        free_text_columns=tuple(r.get("free_text_columns") or ()),
-        skip_check_columns=tuple(r.get("skip_check_columns") or ()),
-        delimiter=r.get("delimiter") or ",",
-    )
-
-
 def project_by_policy(columns_by_table: dict[str, Sequence[str]], policies: DataFrame) -> DataFrame:
     """Each input column's role under its table's policy, plus role columns the input lacks.
 
