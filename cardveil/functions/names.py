@@ -73,6 +73,11 @@ def table_name(name: Column | str) -> Column:
     return F.when(file_date(name).isNotNull(), F.regexp_extract(base, _BASE_PATTERN, 1))
 
 
+def name_stem(name: Column | str) -> Column:
+    """A file's name without ``.csv``, ``_<seq>`` and ``_<yyyymmdd>``, whether or not the date is real."""
+    return F.regexp_replace(_col(name), r"(?:(?:_[0-9]+)?_[0-9]{8})?\.csv$", "")
+
+
 def sequence_number(name: Column | str) -> Column:
     """The optional ``_<seq>`` before the date, as a bigint; NULL when absent or undated."""
     base = delivery_base(name)

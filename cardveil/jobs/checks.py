@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardveil.jobs.common import AUTH_CARD_COLUMNS, NOTE_CARD_COLUMNS, NOTE_TEXT_COLUMNS, table, union_all
 from cardveil.operators import gates, leaks
+from cardveil.operators.drafting import draft_policies
 from cardveil.operators.minting import session_secret
 from cardveil.operators.token_map import validate_token_map
 from cardveil.operators.tokenize import (
@@ -89,3 +90,8 @@ def reconcile_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     before = auths.select("delivery").unionByName(notes.select("delivery"))
     after = out_auths.select("delivery").unionByName(out_notes.select("delivery"))
     return gates.reconcile_row_counts(before, after).select("delivery", "rows_in", "rows_out", F.col("equal"))
+
+
+def draft_table_policies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Drafted column roles for every table found in the raw deliveries."""
+    return union_all([draft_policies(table(spark, folder, t)) for t in ("card_auths", "contract_notes", "chargebacks")])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardveil.functions.names import name_stem
 from cardveil.operators.routing import STALE_SECONDS, is_stale, latest_events
 
 LANDING_PREFIX = "/srv/landing/"
@@ -106,8 +107,7 @@ def processing_times(ledger: DataFrame) -> DataFrame:
     following = F.lead("e").over(Window.partitionBy("delivery").orderBy("seq"))
     runs = events.withColumn("end", following).where((F.col("e.status") == "processing") & F.col("end.status").isin("processed", "failed"))
     seconds = F.greatest(F.lit(0), F.unix_micros("end.at") - F.unix_micros("e.at")) / 1e6
-    table = F.regexp_replace("delivery", r"(?:(?:_[0-9]+)?_[0-9]{8})?\.csv$", "")
-    runs = runs.select(table.alias("table_name"), F.col("end.status").alias("outcome"), seconds.alias("seconds"))
+    runs = runs.select(name_stem("delivery").alias("table_name"), F.col("end.status").alias("outcome"), seconds.alias("seconds"))
     share = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY seconds)")
     return runs.groupBy("table_name", "outcome").agg(
         F.count(F.lit(1)).alias("runs"), share(0.5).alias("median_s"), share(0.95).alias("p95_s"), F.max("seconds").alias("max_s")
