@@ -1,117 +1,107 @@
-"""Which licence notices a text contains, even with small changes.
-
-Texts are cut into shingles of five words. MinHash keys of overlapping windows
-of shingles retrieve the templates that share a key, and each candidate is then
-verified by how many of the template's shingles stand near the match.
-
-A window that lies inside a true copy equals a window of the template and always
-shares its key. With a fifth of a window's shingles changed, four one-row bands
-still meet with probability 1 - (1 - 0.67) ** 4 = 0.99, and long notices span
-several windows. Windows of a text start only at every fourth shingle, so a short
-notice may hold none of them whole; such notices are looked up shingle by shingle.
+"""Which licences a text contains, even where words of a notice were changed.
+
+Texts and licence templates are cut into shingles of two words, so that a
+changed word costs two shingles and not more. Windows of four shingles overlap,
+one starting at each shingle that any template holds. MinHash keys of the
+windows retrieve templates, and each candidate is verified by the exact share of
+the template's shingles that stand where the match puts it.
+
+Shingles that no template holds can never be a shared minimum and are left out
+of the windows. A notice with one word changed so keeps at least half of some
+window, and misses all sixteen one-row bands with probability 0.5 ** 16 = 2e-5
+at most; longer notices span many windows.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.jobs.common import table
 from cardveil.llm.common import saved
+from cardveil.llm.license_texts import TEMPLATES
 
-WORDS = 5
-WIDTH, STRIDE = 8, 4  # shingles in a window, and from one window to the next
-SURE = WIDTH + STRIDE - 1  # a run of so many shingles holds a whole window wherever it starts
-BANDS = (0, 1 << 61, 1 << 62, 3 << 61)  # each makes another shingle the smallest
+WIDTH = 4  # shingles in a window
+BANDS = 16
 CONTAINMENT = 0.8
-# Usual wordings of public licences.
-TEMPLATES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-}
-
-
-def word_hashes(text: Column) -> Column:
-    """Hashes of the words in ``text``, in lower case and without punctuation."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}\s]+", "")
-    return F.transform(F.filter(F.split(plain, r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def five_word_shingles(hashes: Column) -> Column:
-    """Hashes of all runs of five words, in order; empty for shorter texts."""
-    joined = lambda a, b, step: F.zip_with(a, F.slice(b, step + 1, F.size(hashes)), lambda x, y: F.xxhash64(x, y))
-    pairs = joined(hashes, hashes, 1)
-    runs = joined(joined(pairs, pairs, 2), hashes, 4)
-    return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - (WORDS - 1), F.lit(0)))
+def word_pairs(text: Column) -> Column:
+    """Hashes of all runs of two words, in order, in lower case and without punctuation."""
+    plain = F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}\s]+", "")
+    words = F.transform(F.array(F.filter(F.split(plain, r"\s+"), lambda w: w != "")), lambda w: F.zip_with(
+        F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.xxhash64(a, b)
+    ))
+    return words[0]
+
 
+def window_keys(known: Column) -> Column:
+    """``band, shingle, position`` of the minimum of every window in every band.
 
-def window_keys(shingles: Column, stride: int) -> Column:
-    """``position, key`` of every whole window in every band."""
-    last = F.size(shingles) - WIDTH
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    ``known`` holds structs ``position, shingle`` in order. A window with a
+    single known shingle is left out: every notice shares at least two.
+    """
+    def keys(window: Column) -> Column:
+        def least(band: int) -> Column:
+            mixed = lambda k: F.struct(F.xxhash64(k["shingle"], F.lit(band)).alias("hash"), k["shingle"].alias("shingle"), k["position"].alias("position"), F.lit(band).alias("band"))
+            return F.array_min(F.transform(window, mixed))
 
-    def keys(start: Column) -> Column:
-        window = F.slice(shingles, start + 1, WIDTH)
-        least = lambda mask: F.array_min(F.transform(window, lambda s: s.bitwiseXOR(F.lit(mask).cast("long"))))
-        return F.array(*[F.struct(start.alias("position"), F.xxhash64(F.lit(b), least(m)).alias("key")) for b, m in enumerate(BANDS)])
+        return F.array(*[least(b) for b in range(BANDS)])
 
-    return F.flatten(F.transform(starts, keys))
+    near = lambda first, i: F.filter(F.slice(known, i + 1, WIDTH), lambda k: k["position"] < first["position"] + WIDTH)
+    return F.flatten(F.transform(F.filter(F.transform(known, near), lambda w: F.size(w) > 1), keys))
 
 
-def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """``license, notice, parts, key``: each notice with its shingles, once for each of its keys."""
-    rows = [(name, i, text) for name, texts in templates.items() for i, text in enumerate(texts)]
-    cut = spark.createDataFrame(rows, "license string, notice int, text string").withColumn("hashes", word_hashes(F.col("text")))
-    cut = cut.select("license", "notice", five_word_shingles(F.col("hashes")).alias("parts"))
-    single = F.transform("parts", lambda s: F.struct(F.lit(0).alias("position"), s.alias("key")))
-    keys = F.when(F.size("parts") < SURE, single).otherwise(window_keys(F.col("parts"), 1))
-    return cut.select("license", "notice", "parts", F.explode(keys).alias("k")).select("license", "notice", "parts", "k.key").distinct()
+def template_parts(spark: SparkSession, templates: dict[str, tuple[str, ...]]) -> DataFrame:
+    """``notice, license, known, names``: each notice with its shingles in order, and those of its bracketed words."""
+    rows = [(name, text.replace("[", "").replace("]", ""), re.findall(r"\[(.*?)\]", text)) for name, texts in templates.items() for text in texts]
+    cut = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "notice int, license string, text string, named array<string>")
+    known = F.transform(word_pairs(F.col("text")), lambda s, i: F.struct(i.alias("position"), s.alias("shingle")))
+    return cut.select("notice", "license", known.alias("known"), F.array_distinct(F.flatten(F.transform("named", word_pairs))).alias("names"))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """``doc_id, license, containment, word`` for each licence found in ``docs`` (doc_id, text).
 
     ``containment`` is the share of the notice's shingles that stand together in
-    the text, and ``word`` the number of the word where the first match lies. A
-    licence is reported once for a document, by its best notice. Null and short
-    texts hold no licence; templates need five words; other columns are ignored.
+    the text, and ``word`` the number of the word where they begin. A notice
+    counts from a share of ``containment`` on, or with two shingles missing,
+    which is one changed word; the words in its brackets must be whole. A
+    licence is reported once for each row, by its best notice, so repeated rows
+    report it again and rows without an id report it under null. Null, empty and
+    one-word texts hold no licence. A notice needs four words; other columns are ignored.
     """
-    known = saved(template_table(docs.sparkSession, templates), "license-templates")
-    keys = [r["key"] for r in known.select("key").distinct().collect()]  # as many as the templates are long
-    cut = docs.select("doc_id", word_hashes(F.col("text")).alias("hashes")).select("doc_id", five_word_shingles(F.col("hashes")).alias("shingles"))
-    single = F.transform("shingles", lambda s, i: F.struct(i.alias("position"), s.alias("key")))
-    met = lambda found: F.filter(found, lambda k: k["key"].isin(keys))
-    hits = F.concat(met(single), met(window_keys(F.col("shingles"), STRIDE)))
-    hits_of = cut.select("doc_id", "shingles", F.explode_outer(hits).alias("hit")).filter("hit is not null")
-    near = hits_of.select("doc_id", "shingles", "hit.*").join(F.broadcast(known), "key")
-    length = F.size("parts")
-    around = F.slice("shingles", F.greatest(F.col("position") - length, F.lit(0)) + 1, 2 * length + WIDTH)
-    share = F.size(F.array_intersect(around, "parts")) / F.size(F.array_distinct("parts"))
-    scored = near.select("doc_id", "license", share.alias("containment"), "position").filter(F.col("containment") >= containment)
-    best = scored.groupBy("doc_id", "license").agg(F.max(F.struct("containment", -F.col("position"))).alias("best"))
-    return best.select("doc_id", "license", "best.containment", (-F.col("best.col2")).alias("word"))
+    notices = saved(template_parts(docs.sparkSession, templates), "license-templates")
+    # The tables made from notices are as long as the templates' texts, which the caller holds in memory.
+    parts = notices.select("notice", F.explode("known.shingle").alias("shingle")).distinct()
+    shingles = [r["shingle"] for r in parts.select("shingle").distinct().collect()]
+    marked = F.transform(word_pairs(F.col("text")), lambda s, i: F.when(s.isin(shingles), F.struct(i.alias("position"), s.alias("shingle"))))
+    read = docs.select("doc_id", F.filter(marked, lambda k: k.isNotNull()).alias("known")).filter(F.size("known") > 1)
+    read = saved(read.withColumn("row", F.monotonically_increasing_id()), "license-words")
+
+    at = lambda rows, *columns: rows.select(*columns, F.explode(window_keys(F.col("known"))).alias("key")).select(*columns, "key.band", "key.shingle", "key.position")
+    sizes = notices.select("notice", "license", "names", F.size("known").alias("length"), F.size(F.array_distinct("known.shingle")).alias("size"))
+    keys = at(notices, "notice").withColumnRenamed("position", "offset")
+    met = at(read, "row").join(F.broadcast(keys), ["band", "shingle"])
+    found = met.select("row", "notice", (F.col("position") - F.col("offset")).alias("start")).distinct().join(F.broadcast(sizes), "notice")
+
+    # Words may have been put in or left out, so the place is a little wider than the notice.
+    slack = F.ceil(F.col("length") / 5).cast("int") + 1
+    found = found.withColumns({"from": F.col("start") - slack, "to": F.col("start") + F.col("length") + slack})
+    block = lambda position: F.floor(position / 64)
+    found = found.withColumn("block", F.explode(F.sequence(block(F.col("from")), block(F.col("to")))))
+    words = read.select("row", "doc_id", F.explode("known").alias("k")).select("row", "doc_id", "k.*").withColumn("block", block(F.col("position")))
+    words = words.join(F.broadcast(parts), "shingle")
+    there = found.join(words, ["row", "notice", "block"]).filter(F.col("position").between(F.col("from"), F.col("to")))
+    scored = there.groupBy("row", "doc_id", "notice", "license", "start", "size", "names").agg(
+        F.collect_set("shingle").alias("seen"), F.min("position").alias("word")
+    )
+    enough = F.size("seen") >= F.least(F.ceil(F.col("size") * containment), F.greatest(F.col("size") - 2, F.lit(2)))
+    scored = scored.filter(enough & (F.size(F.array_except("names", "seen")) == 0))
+    best = scored.groupBy("row", "doc_id", "license").agg(F.max(F.struct((F.size("seen") / F.col("size")).alias("share"), (-F.col("word")).alias("before"))).alias("best"))
+    return best.select("doc_id", "license", F.col("best.share").alias("containment"), (-F.col("best.before")).alias("word"))
 
 
 def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
