@@ -5,12 +5,15 @@ found by their form. Those finds are seeds: the two words before each one are a
 pattern, and the patterns and the number-like tokens that follow them make a
 graph. Belief spreads over it, from seeds to the patterns they follow and from
 reliable patterns to unknown tokens, and tokens believed strongly enough are
-reported too, such as a telephone number written without its country code. A
-number written in groups, such as (555) 010-9999, counts as one token.
+reported too, such as a telephone number written without its country code. They
+also prove further patterns, which find further tokens, until no new pattern
+turns up. A number written in groups, such as (555) 010-9999, counts as one token.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,30 +39,52 @@ ENOUGH = r"(?=(?:(?:(?!\x20\x20|\x20(?:[0-9]++\.){3}[0-9])[\x20().-]){0,4}[0-9])
 GROUPED = rf"(?<![^\s\"':=]){ENOUGH}{PART}(?:(?<![0-9]{{7}})\x20(?:-\x20)?{PART})++"
 # What may be an identifier of an unknown form: at least six digits, in groups or in one token, or an at sign.
 UNKNOWN = rf"{GROUPED}|(?<!\S)(?=[^\s0-9]*+(?:[0-9][^\s0-9]*+){{6}}|[^\s@]++@[^\s@])[^\s]++"
-ROUNDS = 3
 LEAST_SEEDS = 5  # different identifiers that a pattern must have been seen with
 BELIEVED = 0.8
+SPREAD = 3  # steps of belief between patterns and tokens before new patterns are proven
+CHUNK = 128  # matches whose positions are added up in one go
+
+
+def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _ends(lengths: Column) -> Column:
+    """The running sums of an array of int."""
+    longer = lambda sums, n: F.concat(sums, F.array(F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)) + n))
+    return F.aggregate(lengths, F.array().cast("array<int>"), longer)
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as structs ``start, end, found, before``.
 
     Positions count code points, end excluded; ``before`` is the text since the
-    last match. The pieces between the matches give the positions.
+    last match. The pieces between the matches give the positions. They are
+    added up in chunks and then over the chunks, as an array that grows by one
+    match at a time is copied each time.
     """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(between, found, lambda before, match: F.struct(before.alias("before"), match.alias("found")))
     pairs = F.filter(pairs, lambda p: p["found"].isNotNull())
-    at = lambda s, p: s + F.length(p["before"])
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string,before:string>>").alias("all"))
+    length = lambda p: F.length(p["before"]) + F.length(p["found"])
 
-    def step(state: Column, p: Column) -> Column:
-        start = at(state["at"], p)
-        end = start + F.length(p["found"])
-        new = F.struct(start.alias("start"), end.alias("end"), p["found"].alias("found"), p["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["all"], F.array(new)).alias("all"))
+    def placed(all_pairs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(all_pairs), F.lit(CHUNK))
+        chunks = F.transform(starts, lambda i: _bound(F.slice(all_pairs, i, CHUNK), lambda c: F.struct(c.alias("pairs"), _ends(F.transform(c, length)).alias("ends"))))
+        return _bound(chunks, lambda c: F.flatten(F.zip_with(c, _ends(F.transform(c, lambda x: F.element_at(x["ends"], -1))), shifted)))
 
-    return F.aggregate(pairs, first, step, lambda state: state["all"])
+    def shifted(chunk: Column, chunk_end: Column) -> Column:
+        first = chunk_end - F.element_at(chunk["ends"], -1)
+
+        def place(p: Column, own_end: Column) -> Column:
+            end = first + own_end
+            return F.struct((end - F.length(p["found"])).alias("start"), end.alias("end"), p["found"].alias("found"), p["before"].alias("before"))
+
+        return F.zip_with(chunk["pairs"], chunk["ends"], place)
+
+    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    return _bound(pairs, lambda p: F.when(F.size(p) > 0, placed(p)).otherwise(none))
 
 
 def well_formed(kind: str, found: Column) -> Column:
@@ -74,9 +99,10 @@ def well_formed(kind: str, found: Column) -> Column:
 
 
 def _context(before: Column) -> Column:
-    """The two words at the end of ``before``, in lower case and joined by a space."""
-    near = F.btrim(F.translate(F.lower(F.right(before, F.lit(80))), "\t\n\r", "   "))
-    return F.substring_index(near, " ", -2)
+    """The last two words of ``before``, whole, in lower case and joined by a space."""
+    # Read backwards, so that the search starts at the end.
+    words = F.regexp_extract(F.reverse(before), r"^\s*+(\S++(?:\s++\S++)?)", 1)
+    return F.lower(F.reverse(F.regexp_replace(words, r"\s+", " ")))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -96,28 +122,40 @@ def _scan(docs: DataFrame) -> DataFrame:
     return read.withColumn("other", F.filter("other", apart))
 
 
-def believed_mentions(scanned: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, believed: float = BELIEVED) -> DataFrame:
+def believed_mentions(scanned: DataFrame, least_seeds: int = LEAST_SEEDS, believed: float = BELIEVED) -> DataFrame:
     """``doc_id, text_hash, learned``: tokens that reliable patterns mark as identifiers.
 
     A pattern's belief in a kind is the summed belief in the different tokens
     seen with it, over their number plus one; a token's is that of its best
-    pattern. A pattern counts once it was seen with ``least_seeds`` seeds.
+    pattern. A pattern counts once it was seen with ``least_seeds`` identifiers
+    of the kind, known by form or believed since. Punctuation does not make
+    tokens differ. Rounds go on as long as they find new reliable patterns.
     """
     each = lambda column: scanned.select("doc_id", "text_hash", F.explode(column).alias("m")).select("doc_id", "text_hash", "m.*").filter("context <> ''")
     others = each("other")
-    links = each("known").unionByName(others).select("context", "found", "kind").distinct()
-    links = saved(links, "pattern-graph")
+    links = each("known").unionByName(others).withColumn("found", F.regexp_replace("found", r"[^\p{L}\p{N}@]+", ""))
+    links = saved(links.select("context", "found", "kind").distinct(), "pattern-graph")
     seeds = links.filter("kind >= 0").select("found", "kind", F.lit(1.0).alias("belief")).distinct()
-    sizes = links.groupBy("context").agg(F.count_distinct("found").alias("n"))
-    proven = links.filter("kind >= 0").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds")).filter(F.col("seeds") >= least_seeds)
-    proven = saved(proven.join(sizes, "context"), "patterns")
-    beliefs, pairs = seeds, links.select("context", "found").distinct()
-    for _ in range(rounds):
-        summed = pairs.join(beliefs, "found").groupBy("context", "kind").agg(F.sum("belief").alias("sum"))
-        patterns = saved(summed.join(proven, ["context", "kind"]).select("context", "kind", (F.col("sum") / (F.col("n") + 1)).alias("belief")), "pattern-beliefs")
-        learned = links.filter("kind < 0").drop("kind").join(patterns, "context").groupBy("found", "kind").agg(F.max("belief").alias("belief"))
-        beliefs = seeds.unionByName(learned)
-    best = patterns.filter(F.col("belief") >= believed).groupBy("context").agg(F.max_by("kind", "belief").alias("as_kind"))
+    pairs = links.select("context", "found").distinct()
+    sizes = saved(pairs.groupBy("context").agg(F.count(F.lit(1)).alias("n")), "pattern-sizes")
+    unknown = links.filter("kind < 0").select("context", "found")
+    trusted, reliable = seeds, 0
+    while True:
+        proven = pairs.join(trusted, "found").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds")).filter(F.col("seeds") >= least_seeds)
+        proven = saved(proven.join(sizes, "context").select("context", "kind", "n"), "patterns")
+        beliefs = trusted
+        for _ in range(SPREAD):
+            summed = pairs.join(beliefs, "found").groupBy("context", "kind").agg(F.sum("belief").alias("sum"))
+            patterns = summed.join(proven, ["context", "kind"]).select("context", "kind", (F.col("sum") / (F.col("n") + 1)).alias("belief"))
+            patterns = saved(patterns, "pattern-beliefs")
+            learned = unknown.join(patterns, "context").select("found", "kind", "belief")
+            beliefs = trusted.unionByName(learned).groupBy("found", "kind").agg(F.max("belief").alias("belief"))
+        sure = patterns.filter(F.col("belief") >= believed)
+        now = sure.count()
+        if now <= reliable:
+            break
+        reliable, trusted = now, saved(beliefs.filter(F.col("belief") >= believed), "believed-tokens")
+    best = sure.groupBy("context").agg(F.max_by("kind", "belief").alias("as_kind"))
     marked = others.join(best, "context").select("doc_id", "text_hash", F.struct(F.col("as_kind").alias("kind"), "start", "end").alias("span"))
     return marked.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("learned"))
 
