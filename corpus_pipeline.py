@@ -1,7 +1,8 @@
 """A training corpus from raw documents, stage by stage.
 
-Each stage is written and read back before the next one begins, so a run that
-stops can go on from the last finished stage.
+Each stage is written and read back before the next one begins. A run that is
+given a work folder leaves its stages there, and a later run with the same folder
+goes on after the last finished one.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.jobs.common import table
-from cardveil.llm.common import saved
 from cardveil.llm.line_dedup import dedup_lines
 from cardveil.llm.mixing import TARGETS, label_domains, mix
 from cardveil.llm.near_dedup import near_duplicates
 from cardveil.llm.piece_encoding import encode
 from cardveil.llm.quality import score_quality
+from cardveil.session import new_run_dir
+from cardveil.sources.files import path_exists
 
 # The quality classifier leaves no poor documents to mix; the other domains keep their proportions.
 KEPT_TARGETS = {domain: share for domain, share in TARGETS.items() if domain != "poor"}
@@ -43,7 +45,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the domains reach their shares of tokens."""
     mixed = mix(docs, label_domains(table(spark, sf_dir, "labels")), KEPT_TARGETS).filter("copies > 0")
-    return mixed.select("row", F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("copy")).select("copy.*")
+    # Numbers are exploded and not rows, as a rate has no upper bound.
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +64,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages applied to the documents in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All stages applied to the documents in ``sf_dir``.
+
+    ``work_dir`` holds the finished stages of a run over these documents, which
+    are not done again; without it, the run takes a new folder.
+    """
+    work_dir = work_dir or new_run_dir(spark, "corpus")
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for number, (name, stage) in enumerate(STAGES[:-1], 1):
+        path = f"{work_dir}/{number}-{name.replace(' ', '-')}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+        docs = spark.read.parquet(path)
     return STAGES[-1][1](spark, docs, sf_dir)
