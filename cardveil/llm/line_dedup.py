@@ -32,6 +32,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: i
         .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("owner"))
         .filter(F.col("documents") >= min_documents)
     )
+    # Joined from files, a line that fills many rows can be split over tasks.
+    common = saved(common, "common-lines")
     return (
         lines.join(common, "key")
         .filter(~F.col("doc_id").eqNullSafe(F.col("owner")))

@@ -38,7 +38,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     the same posterior. A null text has no tokens.
     """
     whole = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = F.filter(F.split(whole, " "), lambda w: w != "")
+    words = F.filter(F.split(whole, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     known = labelled.filter(F.col("doc_id").isNotNull() & F.col("domain").isin(domains))
     known = known.groupBy("doc_id").agg(F.min("domain").alias("domain"))
     # At most max_labelled rows, so this side may be broadcast.
@@ -110,10 +110,10 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGET
     cannot meet, as those of domains that none belongs to, are reported by a warning.
     """
     domains = sorted(targets)
-    found = domain_posteriors(docs, labelled, domains)
+    # Written once with its rows: fitting reads only the numbers, and no text is scored twice.
+    found = saved(domain_posteriors(docs, labelled, domains), "posteriors")
+    rate, reached = fit_rates(found, [targets[d] for d in domains])
     mark = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 30)) / (1 << 30)
-    weighed = saved(found.select("n_tokens", "posterior", F.col("row.doc_id").alias("doc_id"), mark.alias("mark")), "posteriors")
-    rate, reached = fit_rates(weighed, [targets[d] for d in domains])
     warn_of_missed(targets, dict(zip(domains, reached)))
     return found.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + mark).cast("long"))
 

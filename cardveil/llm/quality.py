@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardveil.jobs.common import table
 from cardveil.llm.common import saved
 
-MAX_TRAINING = 20_000  # documents that the scorer learns from, about as many, picked by hash
+MAX_TRAINING = 20_000  # different texts that the scorer learns from, about as many, picked by hash
 KEEP_FROM = 0.5
 N_FEATURES = 1 << 13
 GOOD, BAD, ABSTAIN = 1, 0, -1
@@ -88,7 +88,8 @@ def score_quality(docs: DataFrame, max_training: int = MAX_TRAINING, keep_from:
     read = read.withColumns(measures(F.col("whole"), F.col("words"))).withColumn("votes", votes())
 
     # One row for each pattern of votes, 3 ** 5 at most.
-    patterns = read.groupBy("votes").count().orderBy("votes").collect()
+    has_words = F.size("words") > 0
+    patterns = read.groupBy("votes").agg(F.count(F.lit(1)).alias("count"), F.count_if(has_words).alias("worded")).orderBy("votes").collect()
     if not patterns:
         return read.select("row", F.lit(0.0).alias("weak_label"), F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
     counts = np.array([p["count"] for p in patterns], float)
@@ -101,8 +102,10 @@ def score_quality(docs: DataFrame, max_training: int = MAX_TRAINING, keep_from:
     if good.min() < 0.5 < good.max():
         hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=N_FEATURES)
         scaling = Normalizer(inputCol="counts", outputCol="features", p=2.0)
-        part = min(1.0, max_training / counts.sum())
-        some = read.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(part * (1 << 30)))
+        part = min(1.0, max_training / max(sum(p["worded"] for p in patterns), 1))
+        # A text counts once, so that a very common one cannot fill the sample; texts without words teach nothing.
+        some = read.withColumn("mark", F.xxhash64("whole")).filter(has_words & (F.pmod("mark", F.lit(1 << 30)) < int(part * (1 << 30))))
+        some = some.groupBy("mark").agg(F.first("tokens").alias("tokens"), F.first("weak_label").alias("weak_label"))
         some = saved(scaling.transform(hashing.transform(some)).select("features", "weak_label"), "quality-training")
         sides = ((1.0, F.col("weak_label")), (0.0, 1 - F.col("weak_label")))
         taught = [some.select("features", F.lit(label).alias("label"), weight.alias("weight")) for label, weight in sides]
