@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardveil.operators.minting import ff1_encrypt, ff1_encrypt_columns, mint_tokens, mint_tokens_batched
+from cardveil.operators.minting import ff1_encrypt, ff1_encrypt_columns, mint_tokens, mint_tokens_batched, session_secret
 from cardveil.operators.token_map import dedup_token_map, merge_token_map, quarantine_feed_rows
 from cardveil.sources.token_store import TokenStore
 
@@ -26,6 +26,15 @@ def test_unrolled_and_aggregate_forms_agree(spark):
     assert a.exceptAll(b).count() == 0
 
 
+def test_a_cluster_takes_its_secret_from_the_environment(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    monkeypatch.delenv("CARDVEIL_TOKEN_SECRET", raising=False)
+    with pytest.raises(RuntimeError, match="CARDVEIL_TOKEN_SECRET"):
+        session_secret(spark)
+    monkeypatch.setenv("CARDVEIL_TOKEN_SECRET", NIST_KEY.hex())
+    assert session_secret(spark) == NIST_KEY
+
+
 def test_mint_is_a_keyed_bijection(spark):
     keys = spark.range(5000).select(F.lpad(F.col("id").cast("string"), 16, "0").alias("card_key"))
     a = mint_tokens(keys, NIST_KEY)
