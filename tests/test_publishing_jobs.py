@@ -1,8 +1,10 @@
 """Publishing from a folder of small made-up tables."""
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from cardveil.jobs import publishing
+from cardveil.operators.publish import read_delivery_folders, write_delivery_folders
 
 POLICY = "table_name string, container string, cc_columns array<string>, free_text_columns array<string>, skip_check_columns array<string>, delimiter string"
 
@@ -38,3 +40,29 @@ def test_lost_data_fails_a_delivery_and_a_lost_marker_warns(spark, folder, monke
     with pytest.warns(UserWarning, match="t_a_3_20240930.csv: marker not written"):
         found = actions(publishing.publish_delivery_job(spark, folder))
     assert found["t_a_2"] == ("failed", None) and found["t_a_3"] == ("written", 2)
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The paths of all Parquet writes."""
+    found, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, **kwargs: (found.append(path), parquet(self, path, *args, **kwargs))[1])
+    return found
+
+
+def test_folders_are_replaced_together(spark, tmp_path, writes):
+    targets = [(name, f"{tmp_path}/out/{name[:-4]}") for name in ("a=1.csv", "b.csv")]
+    for value in ("old", "new"):
+        rows = spark.createDataFrame([("a=1.csv", value), ("a=1.csv", value), ("b.csv", value)], "delivery string, cno string")
+        assert write_delivery_folders(rows, targets, "overwrite", aside=f"{tmp_path}/replaced") == {"a=1.csv": None, "b.csv": None}
+    assert len(writes) == 2
+    errors = write_delivery_folders(rows, targets, "errorifexists")
+    assert all("FileExistsError" in error for error in errors.values()) and len(errors) == 2
+    found = read_delivery_folders(spark, f"{tmp_path}/out", rows.schema)
+    assert sorted(map(tuple, found.collect())) == [("a=1.csv", "new"), ("a=1.csv", "new"), ("b.csv", "new")]
+    assert sorted(p.name for p in (tmp_path / "out").iterdir()) == ["a=1", "b"]
+
+
+def test_deliveries_are_published_by_one_write(spark, folder, writes):
+    publishing.publish_delivery_job(spark, folder)
+    assert len(writes) == 1
