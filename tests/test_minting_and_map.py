@@ -131,3 +131,11 @@ def test_answered_batches_are_not_asked_for_again(spark, tmp_path):
     assert sorted(asked) == sorted([*want, "7"])  # only the key without an answer comes up twice
     assert dict(map(tuple, ask(47).collect())) == want | {"45": "t45", "46": "t46"}
     assert sorted(log.read_text().split()[len(asked):]) == ["45", "46", "7"]
+
+
+def test_keys_minted_again_are_told(spark):
+    keys = spark.range(20).select(F.lpad(F.col("id").cast("string"), 16, "0").alias("card_key"))
+    first = {r["card_key"]: r["token"] for r in mint_tokens(keys, NIST_KEY).collect()}
+    reserved = spark.createDataFrame([(first[f"{n:016d}"],) for n in (3, 7)], "token string")
+    again = {r["card_key"]: r["attempt"] for r in mint_tokens(keys, NIST_KEY, reserved=reserved, attempt_col="attempt").collect()}
+    assert again == {key: int(int(key) in (3, 7)) for key in first}
