@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.functions.cards import card_candidates, valid_candidate_keys
+from cardveil.functions.cards import MIN_CANDIDATE_LENGTH, card_candidates, valid_candidate_keys
 from cardveil.functions.names import name_stem
-from cardveil.operators.leaks import unpivot_cells
 
 
 def draft_policies(df: DataFrame) -> DataFrame:
@@ -16,22 +15,29 @@ def draft_policies(df: DataFrame) -> DataFrame:
     A column most of whose cells are a valid card number is a card column. One
     with valid numbers among other characters is free text. One that holds a
     valid number now and then, as merchant numbers do by chance, is exempt from
-    the leak scan. NULL cells don't count.
+    the leak scan. NULL cells don't count. All columns are judged in one pass.
     """
     columns = [c for c in df.columns if c != "delivery"]
-    named = df.withColumn("__cv_table", name_stem("delivery"))
-    cells = unpivot_cells(named, ["__cv_table"], columns)
-    valid = F.size(valid_candidate_keys(F.col("value"))) > 0
-    whole = F.coalesce(F.get(card_candidates(F.col("value")), F.lit(0)) == F.col("value"), F.lit(False))
-    judged = cells.groupBy("__cv_table", "column_name").agg(
-        F.count(F.lit(1)).alias("cells"), F.count_if(valid & whole).alias("cards"), F.bool_or(valid & ~whole).alias("text")
-    )
-    role = F.when(2 * F.col("cards") > F.col("cells"), "card").when(F.col("text"), "text").when(F.col("cards") > 0, "skip")
-    roles = judged.groupBy("__cv_table").agg(F.map_from_entries(F.collect_list(F.struct("column_name", role))).alias("roles"))
-    names = F.array(*map(F.lit, columns))
-    listed = lambda wanted: F.filter(names, lambda c: F.coalesce(F.try_element_at("roles", c) == wanted, F.lit(False)))
-    return named.select("__cv_table").distinct().join(roles, "__cv_table", "left").select(
-        F.col("__cv_table").alias("table_name"),
+    judged = []
+    for i, c in enumerate(columns):
+        value = F.col(f"`{c}`").cast("string")
+        holds = F.size(valid_candidate_keys(value)) > 0
+        whole = F.coalesce(F.get(card_candidates(value), F.lit(0)) == value, F.lit(False))
+        kind = F.when(value.isNull(), None).when(F.length(value) < MIN_CANDIDATE_LENGTH, "plain").when(~holds, "plain")
+        judged.append(kind.when(whole, "card").otherwise("text").alias(f"k{i}"))
+    cells = df.select(name_stem("delivery").alias("table_name"), *judged)
+    counts = []
+    for i in range(len(columns)):
+        kind = F.col(f"k{i}")
+        role = F.when(2 * F.count_if(kind == "card") > F.count(kind), "card").when(F.count_if(kind == "text") > 0, "text")
+        counts.append(role.when(F.count_if(kind == "card") > 0, "skip").alias(f"r{i}"))
+    roles = cells.groupBy("table_name").agg(*counts)
+
+    def listed(wanted: str):
+        return F.array_compact(F.array(*[F.when(F.col(f"r{i}") == wanted, c) for i, c in enumerate(columns)])).cast("array<string>")
+
+    return roles.select(
+        "table_name",
         listed("card").alias("cc_columns"),
         listed("text").alias("free_text_columns"),
         listed("skip").alias("skip_check_columns"),

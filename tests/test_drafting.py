@@ -17,3 +17,10 @@ def test_roles_follow_the_cells(spark):
     found = {r["table_name"]: tuple(r)[1:] for r in draft_policies(df).collect()}
     assert found == {"t_a": (["card"], ["note"], ["half", "shop"]), "t_b": ([], [], [])}
     assert draft_policies(df.limit(0)).count() == 0
+
+
+def test_cells_are_judged_in_one_pass(spark, capsys):
+    df = spark.createDataFrame([("t_a_7_20240930.csv", CARD, "x")], "delivery string, card string, note string")
+    draft_policies(df).explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan and "Join" not in plan
