@@ -114,3 +114,15 @@ def test_a_writer_that_gave_up_does_not_block_the_next(spark, tmp_path, monkeypa
     with pytest.raises(FileExistsError):
         store._put(spark.createDataFrame([("a", "2")], PAIR), late)
     assert as_dict(store.load()) == {"a": "1"}
+
+
+def test_arrivals_extend_the_map_without_rewriting_it(spark, tmp_path):
+    store = TokenStore(spark, str(tmp_path / "map"))
+    store.write_version(pairs(spark, 0, 5), 2)
+    for day, (start, end) in enumerate([(3, 7), (6, 9), (0, 9)], 1):
+        arrival = pairs(spark, start, end, prefix=str(day)).selectExpr(f"timestamp('2024-01-0{day}') AS received_at", "*")
+        arrival.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    found = stream_mapping_feeds(spark, str(tmp_path / "in"), store, str(tmp_path / "checkpoint"), str(tmp_path / "quarantine"))
+    assert as_dict(found) == as_dict(pairs(spark, 0, 5)) | as_dict(pairs(spark, 5, 7, prefix="1")) | as_dict(pairs(spark, 7, 9, prefix="2"))
+    assert store.current_version() == 1
+    assert [len(as_dict(spark.read.parquet(path))) for path in store._appends()] == [2, 2]
