@@ -128,3 +128,12 @@ def test_deliveries_are_published_by_moving_or_by_writing(spark, tmp_path, monke
     for name in ("t_a_1_20240930", "t_a_2_20240930"):
         assert (tmp_path / "lake/lake1/t_a/2024/09" / name / "_SUCCESS").exists()
     assert (tmp_path / "work/stage").exists() and len(list((tmp_path / "work/stage").glob("delivery=*"))) == (0 if movable else 2)
+
+
+def test_the_keys_of_all_columns_come_from_one_scan(spark, capsys):
+    df = spark.createDataFrame([("t_a_1_20240930.csv", "4111111111111111", "x 4012888888881881")], "delivery string, card string, note string")
+    roles = df.selectExpr("*", "array('card') AS __cv_cc", "array('note') AS __cv_text").withColumnsRenamed({"__cv_cc": protect.CC, "__cv_text": protect.TEXT})
+    keys = protect.delivery_keys(roles, ["card"], ["note"])
+    assert {r["card_key"] for r in keys.collect()} == {"4111111111111111", "4012888888881881"}
+    keys.explain()
+    assert "Union" not in capsys.readouterr().out
