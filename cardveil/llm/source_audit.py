@@ -1,12 +1,13 @@
 """How far the vocabularies of a corpus' sources lie apart, language by language.
 
-The index is built in one pass over the texts. Each task counts terms in memory
-until its block is full, then spills the block as runs sorted by term, one for
-each hash shard of each language. The runs of a shard are heap-merged into term
-frequencies, at most ``FAN_IN`` tasks' runs at a time, so memory stays bounded
-however many tasks there were. Distances between sources come from smoothed
-frequencies: what a pair would differ by if its sources shared no term is summed
-from histograms, and one more pass over the terms corrects that for shared ones.
+The index is built in one pass over the texts. Each task counts terms in memory,
+some words at a time, until its block of postings is full, then spills the block
+as runs sorted by term, one for each hash shard of each language. The runs of a
+shard are heap-merged into term frequencies, at most ``FAN_IN`` tasks' runs at a
+time, so memory stays bounded however many tasks there were. Distances between
+sources come from smoothed frequencies: what a pair would differ by if its
+sources shared no term is summed from histograms, and one more pass over the
+terms corrects that for shared ones.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -28,7 +29,8 @@ from cardveil.jobs.common import table
 from cardveil.llm.common import saved
 from cardveil.session import ship_package
 
-BLOCK = 4_000_000  # words that a task holds before it spills their postings
+BLOCK = 500_000  # words that a task holds before it counts them, and postings before it spills them
+FRAME = 100_000  # postings that are handed on at once
 FAN_IN = 512  # tasks whose runs are merged at once
 PIECE = 1 << 20  # bytes of a text that are split into words at once
 # Letters and all bytes of non-ASCII characters form terms; A-Z become lower case.
@@ -51,51 +53,70 @@ def terms_of(text: str) -> Iterator[list[bytes]]:
 
 
 class Block:
-    """Postings of some documents in memory: which terms each holds, as numbers."""
+    """Postings of some documents in memory: how often each group of documents has a term, as numbers."""
 
     def __init__(self):
         self.terms, self.groups = defaultdict(count().__next__), defaultdict(count().__next__)
-        self.words, self.lengths, self.of_group, self.size = [], [], [], 0
+        self.postings = self.times = self.docs = np.zeros(0, np.int64)
+        self._await()
+
+    def _await(self) -> None:
+        self.words, self.lengths, self.of_group, self.waiting = [], [], [], 0
 
     def add(self, lang: str, source: str, text: str) -> None:
-        found = [np.fromiter(map(self.terms.__getitem__, terms), np.int64, len(terms)) for terms in terms_of(text)]
+        found = [np.fromiter(map(self.terms.__getitem__, terms), np.int32, len(terms)) for terms in terms_of(text)]
         self.words += found
         self.lengths.append(sum(map(len, found)))
         self.of_group.append(self.groups[lang, source])
-        self.size += self.lengths[-1]
-
-    def runs(self, shards: int, task: int) -> pd.DataFrame:
+        self.waiting += self.lengths[-1]
+
+    def fold(self) -> None:
+        """Count the words that wait into the postings, which take far less room."""
+        if self.waiting:
+            doc = np.repeat(np.arange(len(self.lengths)) << 32, self.lengths)
+            doc |= np.concatenate(self.words)
+            once, times = np.unique(doc, return_counts=True)
+            found = np.array(self.of_group)[once >> 32] << 32 | once & 0xFFFFFFFF
+            self.postings, place = np.unique(np.concatenate([self.postings, found]), return_inverse=True)
+            self.times = np.bincount(place, np.concatenate([self.times, times])).astype(np.int64)
+            self.docs = np.bincount(place, np.concatenate([self.docs, np.ones_like(times)])).astype(np.int64)
+        self._await()
+
+    def runs(self, shards: int, task: int) -> Iterator[pd.DataFrame]:
         """A run for each shard of each language: its terms in order, with occurrences and documents by source."""
-        rows, terms, groups = [], list(self.terms), list(self.groups)
-        if self.size:
-            doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
-            once, times = np.unique(doc * len(terms) + np.concatenate(self.words), return_counts=True)
-            doc, term = np.divmod(once, len(terms))
-            posting, place = np.unique(np.array(self.of_group)[doc] * len(terms) + term, return_inverse=True)
-            group, term = np.divmod(posting, len(terms))
-            names = np.array([t.decode() for t in terms], object)
-            shard = np.array([xxhash.xxh32_intdigest(t) % shards for t in terms])[term]
-            langs, sources = (np.array(column, object)[group] for column in zip(*groups))
+        self.fold()
+        if len(self.postings):
+            groups, names = list(self.groups), np.array([t.decode() for t in self.terms], object)
+            group, term = self.postings >> 32, self.postings & 0xFFFFFFFF
+            shard = np.array([xxhash.xxh32_intdigest(t) % shards for t in self.terms])[term]
+            langs, sources = (np.array(column, object) for column in zip(*groups))
             ranks = [np.argsort(sorted(range(len(keys)), key=keys.__getitem__)) for keys in (groups, names)]
-            lang = np.unique(langs, return_inverse=True)[1]
+            lang = np.unique(langs, return_inverse=True)[1][group]
             order = np.lexsort((ranks[0][group], ranks[1][term], shard, lang))
             cuts = np.flatnonzero(np.diff(lang[order] * shards + shard[order])) + 1
-            columns = names[term], sources, np.bincount(place, times).astype(np.int64), np.bincount(place)
+            rows, size = [], 0
             for run in np.split(order, cuts):
-                rows.append((langs[run[0]], shard[run[0]], task, *(column[run] for column in columns)))
-        return pd.DataFrame(rows, columns=RUN)
+                of = group[run]
+                rows.append((langs[of[0]], shard[run[0]], task, names[term[run]], sources[of], self.times[run], self.docs[run]))
+                size += len(run)
+                if size > FRAME:
+                    yield pd.DataFrame(rows, columns=RUN)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=RUN)
 
 
 def _runs(shards: int, most: int):
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, block = TaskContext.get().partitionId(), Block()
-        for frame in frames:
-            for lang, source, text in zip(frame["lang"], frame["source"], frame["text"]):
-                block.add(lang, source, text)
-                if block.size > most:
-                    yield block.runs(shards, task)
+        # Chained, so that a frame is let go before the next one is read.
+        for doc in chain.from_iterable(map(lambda frame: zip(frame["lang"], frame["source"], frame["text"]), frames)):
+            block.add(*doc)
+            if block.waiting > most:
+                block.fold()
+                if len(block.postings) > most:
+                    yield from block.runs(shards, task)
                     block = Block()
-        yield block.runs(shards, task)
+        yield from block.runs(shards, task)
 
     return index
 

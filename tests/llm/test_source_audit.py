@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from cardveil.llm import source_audit
@@ -72,3 +75,13 @@ def test_small_blocks_and_several_merges_give_the_same_counts(spark, rows):
 def test_long_texts_are_split_between_terms(monkeypatch):
     monkeypatch.setattr(source_audit, "PIECE", 5)
     assert sum(source_audit.terms_of("One TWO-three\nélan vital"), []) == "one two three élan vital".encode().split()
+
+
+def test_words_that_repeat_take_little_memory(monkeypatch):
+    monkeypatch.setattr(source_audit.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    docs = pd.DataFrame({"lang": "en", "source": "a", "text": ["one two three " * 20_000] * 60})
+    tracemalloc.start()
+    found = pd.concat(source_audit._runs(1, source_audit.BLOCK)(iter([docs])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [sum(counts) for counts in found["counts"]] == [3_600_000] and peak < 60_000_000
