@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardveil.functions.names import table_name
 from cardveil.operators.lines import damaged_rows, field_value, parse_lines
+from cardveil.operators.tokenize import bounded_broadcast
 from cardveil.plans.protect import ProtectRun, protect_deliveries
 from cardveil.sources.ledger import append_events
 from cardveil.sources.token_store import TokenStore
@@ -25,22 +26,31 @@ def convert_lines(
     lines: DataFrame, delimiter: str, policies: DataFrame, store: TokenStore, secret: bytes | None, work_dir: str,
     lake_root: str | None = None, ledger_path: str | None = None,
 ) -> list[ProtectRun]:
-    """Protect the deliveries in ``lines`` (delivery, line_no, line), one run for each header.
+    """Protect the deliveries in ``lines`` (delivery, line_no, line), one run for each set of column names.
 
-    Damaged lines are listed without their text under ``<work_dir>/damaged``
-    and left out; every column of a header is kept. A delivery without an
-    undamaged row is recorded as failed.
+    Headers that name the same columns in another order share a run, which
+    writes the columns in the order of the first of them. Damaged lines are
+    listed without their text under ``<work_dir>/damaged`` and left out; every
+    column of a header is kept. A delivery without an undamaged row is recorded
+    as failed.
     """
     spark = lines.sparkSession
     parsed = parse_lines(lines, delimiter)
     damaged_rows(parsed).write.parquet(f"{work_dir}/damaged")
     good = parsed.where("problem is null")
+    headers = good.select("header").distinct().select("header", F.transform("header", field_value).alias("plain"))
+    layouts: dict[frozenset[str], list[str]] = {}
+    placed = []
+    for row in headers.orderBy("header").collect():
+        names = column_names(row["plain"])
+        columns = layouts.setdefault(frozenset(names), names)
+        placed.append((row["header"], list(layouts).index(frozenset(names)), [names.index(c) for c in columns]))
+    places = bounded_broadcast(spark.createDataFrame(placed, "header array<string>, layout int, places array<int>"))
+    laid_out = good.join(places, "header")
     runs = []
-    for i, row in enumerate(good.select("header").distinct().orderBy("header").collect()):
-        plain = spark.createDataFrame([(row["header"],)], "header array<string>").select(F.transform("header", field_value)).first()[0]
-        same = F.col("header") == F.array(*map(F.lit, row["header"]))
-        values = [field_value(F.col("fields")[at]).alias(name) for at, name in enumerate(column_names(plain))]
-        table = good.where(same).select("delivery", *values)
+    for i, columns in enumerate(layouts.values()):
+        values = [field_value(F.col("fields")[F.col("places")[at]]).alias(name) for at, name in enumerate(columns)]
+        table = laid_out.where(F.col("layout") == i).select("delivery", *values)
         runs.append(protect_deliveries(table, policies, store, secret, f"{work_dir}/header-{i}", lake_root, ledger_path))
     if ledger_path:
         lost = lines.select("delivery").distinct().join(good.select("delivery").distinct(), "delivery", "left_anti")

@@ -56,3 +56,18 @@ def test_files_are_converted_whatever_their_columns(spark, tmp_path):
         names[3]: ("failed", None, "no undamaged row"), names[4]: ("failed", None, "no undamaged row"),
     }
     assert spark.read.parquet(str(tmp_path / "work" / "damaged")).count() == 4
+
+
+def test_headers_in_another_order_share_a_run(spark, tmp_path):
+    policy = "table_name string, container string, cc_columns array<string>, free_text_columns array<string>, skip_check_columns array<string>, delimiter string"
+    policies = spark.createDataFrame([("t_t", "lake1", [], [], [], "|")], policy)
+    names = [f"t_t_{i}_20240930.csv" for i in range(4)]
+    rows = numbered(names[0], "a|b|c", "1|2|3") + numbered(names[1], 'c|"a"|b', "3|1|2") + numbered(names[2], "b|c|a", "2||1")
+    rows += numbered(names[3], "b|a|b", "2|1|5")
+    runs = convert_lines(
+        spark.createDataFrame(rows, LINES), "|", policies, TokenStore(spark, str(tmp_path / "map")), bytes(16), str(tmp_path / "work"),
+        lake_root=str(tmp_path / "lake"),
+    )
+    found = [sorted((r.asDict() for r in run.accepted.collect()), key=str) for run in runs]
+    same = [{"delivery": n, "a": "1", "b": "2", "c": c} for n, c in zip(names, ("3", "3", None))]
+    assert found == [same, [{"delivery": names[3], "b": "2", "a": "1", "b#3": "5"}]]
